@@ -283,7 +283,9 @@ def daily_load(spark: SparkSession, source: TableSource | str, target: TableTarg
     rows = classified_union(spark, source, day_filter(days))
     rows = rows.where(F.col("date_of_transaction").isNotNull()).withColumn(
         "load_day", F.to_date("date_of_transaction"))
-    write_partitions(rows, target, table, ["load_day"])
+    # Rebalance on the day: each day's rows land in few files, and AQE splits a day too
+    # large for one task instead of sending it whole to one writer.
+    write_partitions(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
 
 
 def read_daily(spark: SparkSession, target: TableTarget | str, table: str = "classified_daily") -> DataFrame:
@@ -292,3 +294,15 @@ def read_daily(spark: SparkSession, target: TableTarget | str, table: str = "cla
     stored = as_target(target).read(spark, table)
     return stored.select(*[F.col(c).cast(TIMESTAMP).alias(c) if c == "date_of_transaction" else F.col(c)
                            for c in UNION_COLUMNS])
+
+
+def classified_daily_load(spark: SparkSession, source: TableSource | str,
+                          target: TableTarget | str | None = None,
+                          days: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Load the given days (every dated day by default) into the stored daily table under
+    ``target`` (default: a folder under the shared checkpoint folder) and return what it holds."""
+    from agriledger.session import work_dir
+
+    store = target or work_dir(spark, "classified_daily_load")
+    daily_load(spark, source, store, days)
+    return read_daily(spark, store)

@@ -26,6 +26,7 @@ from agriledger.operators.latest import keep_latest
 from agriledger.operators.rows import ANOMALY, CLEAN, REJECTED, route
 from agriledger.operators.union import union_all
 from agriledger.schemas import HUB
+from agriledger.sources.sinks import TableTarget
 from agriledger.sources.tables import TableSource, scan_table
 
 SALE, MACHINE_RENT, ADVISORY = "Sale", "Machinery Rental", "Advisory"
@@ -489,3 +490,45 @@ def ledger_row_accounting(spark: SparkSession, source: TableSource | str, limit:
 
 def ledger_lines_by_tag(routed: DataFrame, tags: Sequence[str] = MODULE_TAGS) -> DataFrame:
     return routed.where(F.col("transaction_category").isin(*tags))
+
+
+# --- full refresh ------------------------------------------------------------------------------
+
+def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget | str,
+            limit: float = USD_LIMIT, tables: dict[str, str] | None = None) -> DataFrame:
+    """Rebuild and replace the four ledger tables; return a load report (table, rows).
+
+    The sources' schemas are checked before any job runs. The routed lines are
+    checkpointed once to the cluster's shared checkpoint folder, so the master and
+    anomaly writes share one computation and an executor loss later does not rerun
+    the seven revision shuffles. The marts are computed from the master as written.
+    Every table is replaced, never appended to: rerunning (also after a stop part-way)
+    leaves the four tables as one clean run would.
+    """
+    from agriledger.plans.audit import require_sources
+    from agriledger.session import shared_dir
+    from agriledger.sources.sinks import as_target, write_replace
+
+    names = {**REFRESH_TABLES, **(tables or {})}
+    require_sources(spark, source, [m.table for m in MODULES.values()])
+    shared_dir(spark)
+    routed = ledger_routed(spark, source, limit).checkpoint(eager=True)
+    out = as_target(target)
+    write_replace(master_rows(routed), out, names["master"])
+    write_replace(anomaly_rows(routed), out, names["anomaly"])
+    master = out.read(spark, names["master"])
+    write_replace(finance_rows(master), out, names["finance"])
+    write_replace(client_rows(master), out, names["client"])
+    return union_all([
+        out.read(spark, names[part]).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(names[part]).alias("target_table"), F.col("row_count").cast("long"))
+        for part in ("master", "anomaly", "finance", "client")])
+
+
+def ledger_refresh(spark: SparkSession, source: TableSource | str, target: TableTarget | str | None = None,
+                   limit: float = USD_LIMIT) -> DataFrame:
+    """Whole ledger refresh into ``target`` (default: a ``ledger_refresh`` folder under the
+    shared checkpoint folder); returns the load report."""
+    from agriledger.session import work_dir
+
+    return refresh(spark, source, target or work_dir(spark, "ledger_refresh"), limit)
