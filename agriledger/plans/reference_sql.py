@@ -13,23 +13,31 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def sql_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+def _files(extra_dirs: tuple[Path, ...] = ()) -> dict[str, Path]:
+    files: dict[str, Path] = {}
+    for folder in (SQL_DIR, *extra_dirs):
+        for p in Path(folder).glob("*.sql"):
+            files.setdefault(p.stem, p)
+    return files
 
 
-def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+def sql_names(extra_dirs: tuple[Path, ...] = ()) -> list[str]:
+    """Names of the queries that have reference SQL (here and in ``extra_dirs``)."""
+    return sorted(_files(extra_dirs))
 
 
-def _uses(name: str, names: set[str]) -> list[str]:
-    body = re.sub(r"--[^\n]*", "", _text(name))
-    return [n for n in sorted(names) if n != name and re.search(rf"\b{n}\b", body)]
+def reference_sql(name: str, extra_dirs: tuple[Path, ...] = ()) -> str:
+    """The standalone SQL of ``name``, with every query it reads inlined as a CTE."""
+    files = _files(extra_dirs)
+    names = set(files)
 
+    def _text(n: str) -> str:
+        return files[n].read_text()
+
+    def _uses(n: str) -> list[str]:
+        body = re.sub(r"--[^\n]*", "", _text(n))
+        return [m for m in sorted(names) if m != n and re.search(rf"\b{m}\b", body)]
 
-def reference_sql(name: str) -> str:
-    """The standalone SQL of ``name``, with every query it reads inlined as a CTE."""
-    names = set(sql_names())
     order: list[str] = []
 
     def visit(n: str, path: tuple[str, ...]) -> None:
@@ -37,7 +45,7 @@ def reference_sql(name: str) -> str:
             return
         if n in path:
             raise ValueError(f"reference SQL cycle: {path + (n,)}")
-        for dep in _uses(n, names):
+        for dep in _uses(n):
             visit(dep, path + (n,))
         order.append(n)
 

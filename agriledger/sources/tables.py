@@ -72,6 +72,16 @@ class JdbcDatabase(TableSource):
         return reader.load()
 
 
+@dataclass(frozen=True)
+class FrameSource(TableSource):
+    """Tables already loaded as DataFrames, by name (for composing jobs and for tests)."""
+
+    frames: dict
+
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.frames[table]
+
+
 def as_source(source: TableSource | str) -> TableSource:
     """A folder path becomes a :class:`ParquetFolder`."""
     return ParquetFolder(source) if isinstance(source, str) else source
@@ -153,7 +163,8 @@ def scan_distinct(spark: SparkSession, source: TableSource | str, table: str,
 
 
 def _midnight(day: _dt.date) -> Column:
-    return F.lit(_dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    # A zone-less literal, so the bound does not depend on the session or machine time zone.
+    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
 
 
 def year_range(column: str, year: int) -> Column:
