@@ -25,6 +25,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(value: str) -> str:
+    """A text value as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parse_date(c: Column | str, actual: T.DataType | None = None) -> Column:
     """A transaction date as a zone-less timestamp.
 

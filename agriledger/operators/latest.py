@@ -10,20 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def latest_order(order: Sequence[Column | str], tie_break: Sequence[str] = ()) -> list[Column]:
-    """Descending sort expressions, nulls first, for "sorts last ascending with nulls last"."""
-    return [_as_col(c).desc_nulls_first() for c in list(order) + list(tie_break)]
+def latest_order(order: Sequence[str], tie_break: Sequence[str] = ()) -> str:
+    """SQL sort list, descending with nulls first, for "sorts last ascending with nulls last"."""
+    return ", ".join(f"{quoted(c)} DESC NULLS FIRST" for c in list(order) + list(tie_break))
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 tie_break: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row that sorts last by ``order`` ascending with nulls
     after all values, so a null wins.
@@ -31,13 +32,15 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     Rows that tie on ``order`` are decided by the ``tie_break`` columns (default:
     every other column, in column order), the greatest winning, so the result
     never depends on input order or partitioning. Null is a key value of its own.
+    The window is written as SQL text so that a wide row costs one call to build.
     """
     if tie_break is None:
-        used = set(keys) | {c for c in order if isinstance(c, str)}
+        used = set(keys) | set(order)
         tie_break = [c for c in df.columns if c not in used]
-    window = Window.partitionBy(*keys).orderBy(*latest_order(order, tie_break))
     rank = "__latest_rank"
-    return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)
+    window = (f"row_number() OVER (PARTITION BY {', '.join(quoted(k) for k in keys)} "
+              f"ORDER BY {latest_order(order, tie_break)}) AS {rank}")
+    return df.selectExpr("*", window).where(f"{rank} = 1").drop(rank)
 
 
 def drop_oldest_version(df: DataFrame, key: str = "transaction_id",

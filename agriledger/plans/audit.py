@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from agriledger.operators.rows import sample_rows
 from agriledger.operators.union import union_all
 from agriledger.schemas import COMMON_NAMES, SOURCE_COLUMNS, TRANSACTION_TABLES
+from agriledger.session import tune
 from agriledger.sources.tables import (MissingColumnsError, TableSource, as_source, column_problems,
                                        conform, day_range, previous_day)
 
 
 def _load(spark: SparkSession, source: TableSource | str, table: str) -> DataFrame:
+    tune(spark)
     return as_source(source).load(spark, table)
 
 

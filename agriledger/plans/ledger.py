@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriledger.functions.scalars import USD_LIMIT, id_string, scaled_sum, to_usd
-from agriledger.operators.latest import keep_latest
+from agriledger.functions.scalars import USD_LIMIT, scaled_sum, sql_literal, to_usd
+from agriledger.operators.latest import keep_latest, quoted
 from agriledger.operators.rows import ANOMALY, CLEAN, REJECTED, route
 from agriledger.operators.union import union_all
 from agriledger.schemas import HUB
@@ -46,10 +46,13 @@ class Out:
     text: bool = False
     value: str | None = None
 
-    def expr(self) -> Column:
+    def sql(self) -> str:
+        """The column as SQL text (one call builds a whole projection with ``selectExpr``)."""
         if self.source is None:
-            return F.lit(self.value).alias(self.name)
-        return (id_string(self.source) if self.text else F.col(self.source)).alias(self.name)
+            return f"{sql_literal(self.value)} AS {quoted(self.name)}"
+        source = quoted(self.source)
+        value = f"coalesce(CAST({source} AS STRING), 'None')" if self.text else source
+        return f"{value} AS {quoted(self.name)}"
 
 
 @dataclass(frozen=True)
@@ -222,7 +225,7 @@ def lines_from(df: DataFrame, module: LedgerModule) -> DataFrame:
     """Ledger lines of a module from its source rows: project, then keep the latest revision
     of every line key. Exact duplicates need no separate pass: they tie on every column and
     the key keeps one row."""
-    projected = df.select(*[c.expr() for c in module.columns])
+    projected = df.selectExpr(*[c.sql() for c in module.columns])
     used = set(module.keys) | set(module.order)
     tie_break = [n for n in module.names if n not in used]
     return keep_latest(projected, list(module.keys), list(module.order), tie_break)

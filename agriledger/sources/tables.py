@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agriledger.functions.scalars import parse_date, to_int
 from agriledger.schemas import SOURCE_COLUMNS
+from agriledger.session import tune
 
 
 class MissingColumnsError(ValueError):
@@ -114,19 +114,20 @@ def column_problems(df: DataFrame, table: str, columns: list[str] | None = None)
     return [n for n in names if n not in stored or not convertible(stored[n], declared[n])]
 
 
-def _convert(column: str, actual: T.DataType, declared: T.DataType) -> Column:
-    c = F.col(column)
+def _convert_sql(column: str, actual: T.DataType, declared: T.DataType) -> str:
+    """SQL text reading a stored column as its declared type (the column itself when equal)."""
+    c = "`" + column.replace("`", "``") + "`"
     if actual == declared:
         return c
-    if isinstance(declared, T.TimestampNTZType):
-        return parse_date(c, actual)
-    if isinstance(declared, T.DateType):
-        return F.to_date(parse_date(c, actual))
+    if isinstance(declared, (T.TimestampNTZType, T.DateType)):
+        # Text dates may use '/' or '-' and one-digit months or days; bad text raises.
+        stamp = (f"CAST(translate(trim({c}), '/', '-') AS TIMESTAMP_NTZ)" if isinstance(actual, T.StringType)
+                 else f"CAST({c} AS TIMESTAMP_NTZ)")
+        return stamp if isinstance(declared, T.TimestampNTZType) else f"CAST({stamp} AS DATE)"
     if isinstance(declared, T.LongType):
-        return to_int(c, actual)
-    if isinstance(declared, T.DoubleType):
-        return c.cast("double")
-    return c.cast(declared)
+        # Truncate toward zero; text such as '2.7' is read through a double.
+        return f"CAST(CAST({c} AS DOUBLE) AS BIGINT)" if isinstance(actual, T.StringType) else f"CAST({c} AS BIGINT)"
+    return f"CAST({c} AS {declared.simpleString().upper()})"
 
 
 def conform(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
@@ -141,12 +142,13 @@ def conform(df: DataFrame, table: str, columns: list[str] | None = None) -> Data
         raise MissingColumnsError(f"{table}: missing or unconvertible columns {problems}")
     stored = {f.name: f.dataType for f in df.schema.fields}
     declared = SOURCE_COLUMNS[table]
-    return df.select(*[_convert(n, stored[n], declared[n]).alias(n) for n in names])
+    return df.selectExpr(*[f"{_convert_sql(n, stored[n], declared[n])} AS `{n}`" for n in names])
 
 
 def scan_table(spark: SparkSession, source: TableSource | str, table: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read a whole table (or the named columns of it) in its declared types."""
+    tune(spark)
     return conform(as_source(source).load(spark, table), table, columns)
 
 
