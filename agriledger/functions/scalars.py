@@ -43,9 +43,14 @@ def parse_date(c: Column | str, actual: T.DataType | None = None) -> Column:
     return c.cast("timestamp_ntz")
 
 
-def id_string(c: Column | str) -> Column:
+def id_string_sql(c: str) -> str:
+    """SQL text of :func:`id_string` for a column name or SQL expression."""
+    return f"coalesce(CAST({c} AS STRING), 'None')"
+
+
+def id_string(c: str) -> Column:
     """An id as text; a null becomes the text ``None`` so it still groups and counts."""
-    return F.coalesce(_col(c).cast("string"), F.lit("None"))
+    return F.expr(id_string_sql(c))
 
 
 def to_amount(c: Column | str) -> Column:
@@ -54,12 +59,16 @@ def to_amount(c: Column | str) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def to_int(c: Column | str, actual: T.DataType | None = None) -> Column:
-    """An integer truncated toward zero; text such as ``2.7`` is read through a double."""
-    c = _col(c)
+def to_int_sql(c: str, actual: T.DataType | None = None) -> str:
+    """SQL text of :func:`to_int`."""
     if actual is not None and isinstance(actual, T.StringType):
-        return c.cast("double").cast("long")
-    return c.cast("long")
+        return f"CAST(CAST({c} AS DOUBLE) AS BIGINT)"
+    return f"CAST({c} AS BIGINT)"
+
+
+def to_int(c: str, actual: T.DataType | None = None) -> Column:
+    """An integer truncated toward zero; text such as ``2.7`` is read through a double."""
+    return F.expr(to_int_sql(c, actual))
 
 
 def round_half_even(c: Column | str, digits: int = 4) -> Column:
@@ -68,11 +77,19 @@ def round_half_even(c: Column | str, digits: int = 4) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def to_usd(amount: Column | str, rate: Column | str, digits: int | None = None) -> Column:
-    """``amount / rate``; null when either is null or the rate is zero."""
-    rate = _col(rate)
-    usd = F.when(rate != 0, _col(amount) / rate)
-    return usd if digits is None else round_half_even(usd, digits)
+def to_usd_sql(amount: str, rate: str, digits: int | None = None) -> str:
+    """SQL text of :func:`to_usd` for column names or SQL expressions."""
+    usd = f"CASE WHEN {rate} <> 0 THEN ({amount}) / {rate} END"
+    if digits is None:
+        return usd
+    scale = f"{float(10 ** digits)!r}D"
+    return f"rint(({usd}) * {scale}) / {scale}"
+
+
+def to_usd(amount: str, rate: str, digits: int | None = None) -> Column:
+    """``amount / rate``; null when either is null or the rate is zero; with ``digits``,
+    rounded half to even on the scaled value, as NumPy's ``round`` does."""
+    return F.expr(to_usd_sql(amount, rate, digits))
 
 
 def profit(revenue: Column | str, cogs: Column | str | None = None) -> Column:
@@ -103,13 +120,16 @@ def override_region(region: Column | str, franchisee: Column | str,
     return out
 
 
-def transaction_type(category: Column | str) -> Column:
+def transaction_type_sql(category: str) -> str:
+    """SQL text of :func:`transaction_type`."""
+    return (f"CASE WHEN {category} = 'Crop' THEN '{CROP_TYPE}' "
+            f"WHEN {category} = 'Machinery' THEN '{MACHINERY_TYPE}' ELSE '{AGRI_INPUTS_TYPE}' END")
+
+
+def transaction_type(category: str) -> Column:
     """Classified transaction type from a category: exact ``Crop`` and ``Machinery`` map to
     their own types, anything else (other spellings and null included) to agri inputs."""
-    c = _col(category)
-    return (F.when(c == "Crop", F.lit(CROP_TYPE))
-            .when(c == "Machinery", F.lit(MACHINERY_TYPE))
-            .otherwise(F.lit(AGRI_INPUTS_TYPE)))
+    return F.expr(transaction_type_sql(category))
 
 
 def date_parts(date: Column | str) -> tuple[Column, Column]:

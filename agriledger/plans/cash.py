@@ -8,36 +8,43 @@ expenses keep one row per transaction.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriledger.functions.scalars import id_string, to_int, to_usd
+from agriledger.functions.scalars import id_string_sql, sql_literal, to_int_sql, to_usd_sql
 from agriledger.operators.latest import keep_latest
 from agriledger.sources.tables import TableSource, scan_table
 
-# An output column: a source column name to copy, or a function building its expression.
-Spec = tuple[tuple[str, "str | Callable[[], Column]"], ...]
+# Output columns as (name, SQL expression over the source columns); a bare column name copies it.
+Spec = tuple[tuple[str, str], ...]
 
 RATE = "currency_exchange_rate"
 FARMER, FARMERS_HUB = "Farmer", "Farmers' Hub"
 
 
-def paid_usd(amount: str = "paid_amount") -> Column:
+def paid_usd(amount: str = "paid_amount") -> str:
     """Unrounded USD value of a source amount; null when the rate is null or 0."""
-    return to_usd(amount, RATE)
+    return to_usd_sql(amount, RATE)
 
 
-def hub_columns() -> list[tuple[str, str | Callable[[], Column]]]:
+def lit(value: str) -> str:
+    return sql_literal(value)
+
+
+QUANTITY = to_int_sql("quantity")
+PROFIT = "paid_amount - cogs_amount"
+
+
+def hub_columns() -> list[tuple[str, str]]:
     return [("country", "country_name"), ("franchisee", "parent_name"), ("region", "user_region"),
-            ("user_type", "user_type"), ("user", "user_name"), ("user_id", lambda: id_string("user_id"))]
+            ("user_type", "user_type"), ("user", "user_name"), ("user_id", id_string_sql("user_id"))]
 
 
 def select_spec(df: DataFrame, spec: Spec) -> DataFrame:
-    """Project source rows to output columns: a string copies a source column."""
-    return df.select(*[(F.col(e) if isinstance(e, str) else e()).alias(n) for n, e in spec])
+    """Project source rows to output columns, the whole projection in one call."""
+    return df.selectExpr(*[f"{expr} AS `{name}`" for name, expr in spec])
 
 
 @dataclass(frozen=True)
@@ -57,65 +64,65 @@ SALE = CashModule("sale", "sale_txn", (
     ("phone_number", "customer_mobile"), ("market_type", "market_type"),
     ("transaction_type", "business_category"), ("product", "product"), ("product_category", "category"),
     ("product_id", "product_id"), ("date_of_transaction", "transaction_date"),
-    ("transaction_id", "transaction_id"), ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"),
+    ("transaction_id", "transaction_id"), ("quantity", QUANTITY), ("unit_type", "unit_type"),
     ("unit_price", "unit_price"), ("currency_rate", RATE), ("paid_amount", "paid_amount"),
     ("product_amount", "product_amount"), ("cogs", "cogs_amount"), ("version", "version"),
-    ("paid_amount_usd", lambda: paid_usd()), ("revenue", "paid_amount"), ("revenue_usd", lambda: paid_usd()),
-    ("profit", lambda: F.col("paid_amount") - F.col("cogs_amount")),
-    ("profit_usd", lambda: to_usd(F.col("paid_amount") - F.col("cogs_amount"), RATE)),
-    ("transaction_type_level_2", lambda: F.lit("Sale"))))
+    ("paid_amount_usd", paid_usd()), ("revenue", "paid_amount"), ("revenue_usd", paid_usd()),
+    ("profit", PROFIT),
+    ("profit_usd", to_usd_sql(PROFIT, RATE)),
+    ("transaction_type_level_2", lit("Sale"))))
 
 PURCHASE = CashModule("purchase", "purchase_txn", (
     *hub_columns(), ("customer_name", "supplier_name"), ("phone_number", "supplier_mobile"),
     ("customer_id", "supplier_id"), ("market_type", "market_type"),
     ("transaction_type", "business_category"), ("product", "product"), ("product_category", "category"),
     ("product_id", "product_id"), ("date_of_transaction", "transaction_date"),
-    ("transaction_id", "transaction_id"), ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"),
+    ("transaction_id", "transaction_id"), ("quantity", QUANTITY), ("unit_type", "unit_type"),
     ("unit_price", "unit_price"), ("product_amount", "product_amount"), ("paid_amount", "paid_amount"),
-    ("currency_rate", RATE), ("version", "version"), ("paid_amount_usd", lambda: paid_usd()),
-    ("purchase", "paid_amount"), ("purchase_usd", lambda: paid_usd()),
-    ("transaction_type_level_2", lambda: F.lit("Purchase"))))
+    ("currency_rate", RATE), ("version", "version"), ("paid_amount_usd", paid_usd()),
+    ("purchase", "paid_amount"), ("purchase_usd", paid_usd()),
+    ("transaction_type_level_2", lit("Purchase"))))
 
 MACHINE_RENT = CashModule("machine_rent", "machine_rent_txn", (
     *hub_columns(), ("customer_name", "customer_name"), ("phone_number", "customer_mobile"),
     ("customer_id", "customer_id"), ("transaction_type", "business_category"), ("product", "product"),
     ("product_category", "category"), ("product_id", "product_id"),
     ("date_of_transaction", "transaction_date"), ("transaction_id", "transaction_id"),
-    ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
+    ("quantity", QUANTITY), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
     ("product_amount", "amount"), ("paid_amount", "paid_amount"), ("currency_rate", RATE),
-    ("version", "version"), ("paid_amount_usd", lambda: paid_usd()), ("revenue", "paid_amount"),
-    ("revenue_usd", lambda: paid_usd()), ("profit", "paid_amount"), ("profit_usd", lambda: paid_usd()),
-    ("market_type", lambda: F.lit(FARMER)), ("transaction_type_level_2", lambda: F.lit("Machinery Rental"))))
+    ("version", "version"), ("paid_amount_usd", paid_usd()), ("revenue", "paid_amount"),
+    ("revenue_usd", paid_usd()), ("profit", "paid_amount"), ("profit_usd", paid_usd()),
+    ("market_type", lit(FARMER)), ("transaction_type_level_2", lit("Machinery Rental"))))
 
 PROCESSING = CashModule("processing", "processing_txn", (
     *hub_columns(), ("transaction_type", "business_category"), ("product", "product"),
     ("product_category", "category"), ("product_id", "product_id"),
     ("date_of_transaction", "transaction_date"), ("transaction_id", "transaction_id"),
-    ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
+    ("quantity", QUANTITY), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
     ("product_amount", "amount"), ("paid_amount", "production_cost"), ("currency_rate", RATE),
-    ("version", "version"), ("paid_amount_usd", lambda: paid_usd("production_cost")),
-    ("processing", "production_cost"), ("processing_usd", lambda: paid_usd("production_cost")),
-    ("market_type", lambda: F.lit(FARMERS_HUB)), ("transaction_type_level_2", lambda: F.lit("Processing"))))
+    ("version", "version"), ("paid_amount_usd", paid_usd("production_cost")),
+    ("processing", "production_cost"), ("processing_usd", paid_usd("production_cost")),
+    ("market_type", lit(FARMERS_HUB)), ("transaction_type_level_2", lit("Processing"))))
 
 EXPENSE = CashModule("expense", "expense_txn", (
     *hub_columns(), ("transaction_type", "business_category"), ("product", "expense_type"),
     ("transaction_type_level_2", "expense_category"), ("product_category", "product_category"),
     ("date_of_transaction", "transaction_date"), ("transaction_id", "transaction_id"),
     ("currency_rate", RATE), ("paid_amount", "total_amount"), ("version", "version"),
-    ("product_amount", "total_amount"), ("paid_amount_usd", lambda: paid_usd("total_amount")),
-    ("expenses", "total_amount"), ("expenses_usd", lambda: paid_usd("total_amount")),
-    ("market_type", lambda: F.lit(FARMERS_HUB))), keys=("transaction_id",))
+    ("product_amount", "total_amount"), ("paid_amount_usd", paid_usd("total_amount")),
+    ("expenses", "total_amount"), ("expenses_usd", paid_usd("total_amount")),
+    ("market_type", lit(FARMERS_HUB))), keys=("transaction_id",))
 
 MACHINE_PURCHASE = CashModule("machine_purchase", "machine_purchase_txn", (
     *hub_columns(), ("customer_name", "supplier_name"), ("phone_number", "supplier_mobile"),
     ("customer_id", "supplier_id"), ("transaction_type", "business_category"), ("product", "product"),
     ("product_category", "category"), ("product_id", "product_id"),
     ("date_of_transaction", "transaction_date"), ("transaction_id", "transaction_id"),
-    ("quantity", lambda: to_int("quantity")), ("unit_price", "unit_price"), ("product_amount", "total_amount"),
+    ("quantity", QUANTITY), ("unit_price", "unit_price"), ("product_amount", "total_amount"),
     ("paid_amount", "paid_amount"), ("currency_rate", RATE), ("version", "version"),
-    ("paid_amount_usd", lambda: paid_usd()), ("machine_purchase_usd", lambda: paid_usd()),
-    ("machine_purchase", "paid_amount"), ("market_type", lambda: F.lit(FARMER)),
-    ("transaction_type_level_2", lambda: F.lit("Machinery"))))
+    ("paid_amount_usd", paid_usd()), ("machine_purchase_usd", paid_usd()),
+    ("machine_purchase", "paid_amount"), ("market_type", lit(FARMER)),
+    ("transaction_type_level_2", lit("Machinery"))))
 
 MODULES = {m.name: m for m in (SALE, PURCHASE, MACHINE_RENT, PROCESSING, EXPENSE, MACHINE_PURCHASE)}
 ORDER = ["country", "franchisee", "user_id", "version"]

@@ -11,18 +11,19 @@ checked first, so the master costs one shuffle of the fact rows.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriledger.functions.scalars import (floored, override_region, season, to_int, to_usd,
-                                          transaction_type)
+from agriledger.functions.scalars import (floored, override_region, season, to_usd_sql,
+                                          transaction_type_sql)
 from agriledger.operators.aggregates import total, value_counts
 from agriledger.operators.latest import drop_oldest_version
 from agriledger.operators.lookups import attach_access_email, attach_branch
 from agriledger.operators.union import union_to_template
-from agriledger.plans.cash import FARMER, FARMERS_HUB, RATE, hub_columns, paid_usd, select_spec
+from agriledger.plans.cash import (FARMER, FARMERS_HUB, PROFIT, QUANTITY, RATE, hub_columns, lit, paid_usd,
+                                   select_spec)
 from agriledger.schemas import TIMESTAMP
 from agriledger.sources.sinks import TableTarget, write_csv, write_partitions, write_replace
 from agriledger.sources.tables import TableSource, day_range, scan_table, scan_users
@@ -48,13 +49,13 @@ MODULE_TABLES = {
     "machine_rent": "machine_rent_txn", "processing": "processing_txn", "expense": "expense_txn"}
 
 
-def _lead(level_2: str, ttype: Callable[[], Column]) -> list[tuple[str, str | Callable[[], Column]]]:
+def _lead(level_2: str, ttype: str) -> list[tuple[str, str]]:
     return [("transaction_id", "transaction_id"), ("country", "country_name"),
-            ("transaction_type_level_2", lambda: F.lit(level_2)), ("date_of_transaction", "transaction_date"),
+            ("transaction_type_level_2", lit(level_2)), ("date_of_transaction", "transaction_date"),
             ("transaction_type", ttype)]
 
 
-def _hub_tail() -> list[tuple[str, str | Callable[[], Column]]]:
+def _hub_tail() -> list[tuple[str, str]]:
     hub = dict(hub_columns())
     return [("user_id", hub["user_id"]), ("user", "user_name"), ("user_type", "user_type"),
             ("region", "user_region"), ("franchisee", "parent_name")]
@@ -62,51 +63,51 @@ def _hub_tail() -> list[tuple[str, str | Callable[[], Column]]]:
 
 SPECS: dict[str, tuple] = {
     "sale": (
-        *_lead("Sale", lambda: transaction_type("category")), ("product", "product"), ("product_category", "category"),
+        *_lead("Sale", transaction_type_sql("category")), ("product", "product"), ("product_category", "category"),
         ("product_id", "product_id"), ("customer_id", "customer_id"), ("customer_name", "customer_name"),
-        ("phone_number", "customer_mobile"), ("market_type", "market_type"), ("quantity", lambda: to_int("quantity")),
+        ("phone_number", "customer_mobile"), ("market_type", "market_type"), ("quantity", QUANTITY),
         ("unit_type", "unit_type"), ("unit_price", "unit_price"), *_hub_tail(), ("currency_rate", RATE),
-        ("paid_amount", "paid_amount"), ("product_amount", "product_amount"), ("paid_amount_usd", lambda: paid_usd()),
-        ("revenue", "paid_amount"), ("revenue_usd", lambda: paid_usd()), ("cogs", "cogs_amount"),
-        ("profit", lambda: F.col("paid_amount") - F.col("cogs_amount")),
-        ("profit_usd", lambda: to_usd(F.col("paid_amount") - F.col("cogs_amount"), RATE)), ("version", "version")),
+        ("paid_amount", "paid_amount"), ("product_amount", "product_amount"), ("paid_amount_usd", paid_usd()),
+        ("revenue", "paid_amount"), ("revenue_usd", paid_usd()), ("cogs", "cogs_amount"),
+        ("profit", PROFIT),
+        ("profit_usd", to_usd_sql(PROFIT, RATE)), ("version", "version")),
     "purchase": (
-        *_lead("Purchase", lambda: transaction_type("category")), ("product", "product"),
+        *_lead("Purchase", transaction_type_sql("category")), ("product", "product"),
         ("product_category", "category"), ("product_id", "product_id"), ("customer_id", "supplier_id"),
         ("customer_name", "supplier_name"), ("phone_number", "supplier_mobile"),
-        ("market_type", "market_type"), ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"),
+        ("market_type", "market_type"), ("quantity", QUANTITY), ("unit_type", "unit_type"),
         ("unit_price", "unit_price"), *_hub_tail(), ("currency_rate", RATE), ("paid_amount", "paid_amount"),
-        ("product_amount", "product_amount"), ("paid_amount_usd", lambda: paid_usd()), ("purchase", "paid_amount"),
-        ("purchase_usd", lambda: paid_usd()), ("version", "version")),
+        ("product_amount", "product_amount"), ("paid_amount_usd", paid_usd()), ("purchase", "paid_amount"),
+        ("purchase_usd", paid_usd()), ("version", "version")),
     "machine_rent": (
-        *_lead("Machinery Rental", lambda: F.lit("Farm Machinery Rental")), ("product", "product"),
+        *_lead("Machinery Rental", lit("Farm Machinery Rental")), ("product", "product"),
         ("product_category", "category"), ("product_id", "product_id"), ("customer_id", "customer_id"),
         ("customer_name", "customer_name"), ("phone_number", "customer_mobile"),
-        ("market_type", lambda: F.lit(FARMER)), ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"),
+        ("market_type", lit(FARMER)), ("quantity", QUANTITY), ("unit_type", "unit_type"),
         ("unit_price", "unit_price"), *_hub_tail(), ("currency_rate", RATE), ("paid_amount", "paid_amount"),
-        ("product_amount", "amount"), ("paid_amount_usd", lambda: paid_usd()), ("revenue", "paid_amount"),
-        ("revenue_usd", lambda: paid_usd()), ("profit", "paid_amount"), ("profit_usd", lambda: paid_usd()),
+        ("product_amount", "amount"), ("paid_amount_usd", paid_usd()), ("revenue", "paid_amount"),
+        ("revenue_usd", paid_usd()), ("profit", "paid_amount"), ("profit_usd", paid_usd()),
         ("version", "version")),
     "processing": (
-        *_lead("Processing", lambda: F.lit("Agri Inputs Selling")), ("product", "product"),
-        ("product_category", "category"), ("product_id", "product_id"), ("market_type", lambda: F.lit(FARMERS_HUB)),
-        ("quantity", lambda: to_int("quantity")), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
+        *_lead("Processing", lit("Agri Inputs Selling")), ("product", "product"),
+        ("product_category", "category"), ("product_id", "product_id"), ("market_type", lit(FARMERS_HUB)),
+        ("quantity", QUANTITY), ("unit_type", "unit_type"), ("unit_price", "unit_price"),
         *_hub_tail(), ("paid_amount", "amount"), ("product_amount", "amount"), ("currency_rate", RATE),
-        ("paid_amount_usd", lambda: paid_usd("amount")), ("processing_usd", lambda: paid_usd("amount")),
+        ("paid_amount_usd", paid_usd("amount")), ("processing_usd", paid_usd("amount")),
         ("version", "version"), ("processing", "amount")),
     "expense": (
-        *_lead("Expense", lambda: transaction_type("expense_category")), ("product", "expense_type"),
-        ("product_category", "expense_category"), ("market_type", lambda: F.lit(FARMERS_HUB)), *_hub_tail(),
+        *_lead("Expense", transaction_type_sql("expense_category")), ("product", "expense_type"),
+        ("product_category", "expense_category"), ("market_type", lit(FARMERS_HUB)), *_hub_tail(),
         ("paid_amount", "total_amount"), ("product_amount", "total_amount"), ("currency_rate", RATE),
-        ("paid_amount_usd", lambda: paid_usd("total_amount")), ("expenses_usd", lambda: paid_usd("total_amount")),
+        ("paid_amount_usd", paid_usd("total_amount")), ("expenses_usd", paid_usd("total_amount")),
         ("expenses", "total_amount"), ("version", "version")),
     "machine_purchase": (
-        *_lead("Machinery", lambda: F.lit("Machinery Buying Selling")), ("product", "product"),
+        *_lead("Machinery", lit("Machinery Buying Selling")), ("product", "product"),
         ("product_category", "category"), ("product_id", "product_id"), ("customer_id", "supplier_id"),
         ("customer_name", "supplier_name"), ("phone_number", "supplier_mobile"),
-        ("market_type", lambda: F.lit(FARMER)), ("quantity", lambda: to_int("quantity")), ("unit_price", "unit_price"),
+        ("market_type", lit(FARMER)), ("quantity", QUANTITY), ("unit_price", "unit_price"),
         *_hub_tail(), ("paid_amount", "paid_amount"), ("product_amount", "total_amount"),
-        ("currency_rate", RATE), ("paid_amount_usd", lambda: paid_usd()), ("machine_purchase_usd", lambda: paid_usd()),
+        ("currency_rate", RATE), ("paid_amount_usd", paid_usd()), ("machine_purchase_usd", paid_usd()),
         ("version", "version"), ("machine_purchase", "paid_amount")),
 }
 

@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriledger.functions.scalars import id_string, to_usd
+from agriledger.functions.scalars import id_string_sql, to_usd
 from agriledger.operators.aggregates import module_counts
-from agriledger.operators.latest import keep_latest
+from agriledger.operators.latest import keep_latest, quoted
 from agriledger.operators.union import union_all
 from agriledger.sources.tables import TableSource, scan_year
 
@@ -96,10 +96,13 @@ MODULES_BY_NAME = {m.name: m for m in MODULES}
 def totals_from(df: DataFrame, module: TxnModule) -> DataFrame:
     """Per-transaction totals of one module from its rows of the year."""
     keys = list(module.keys)
-    projected = df.select(
-        *[(id_string(module.source_of(k)) if k in TEXT_IDS else F.col(module.source_of(k))).alias(k)
-          for k in keys],
-        *[F.col(src).alias(f"__sum_{out}") for out, src in module.sums],
+
+    def source(k: str) -> str:
+        return quoted(module.source_of(k))
+
+    projected = df.selectExpr(
+        *[f"{id_string_sql(source(k)) if k in TEXT_IDS else source(k)} AS {quoted(k)}" for k in keys],
+        *[f"{quoted(src)} AS __sum_{out}" for out, src in module.sums],
         "currency_exchange_rate")
     grouped = (projected.repartition("transaction_id").distinct().na.drop(subset=keys)
                .groupBy(*keys).agg(
