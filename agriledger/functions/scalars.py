@@ -103,6 +103,11 @@ def floored(value: Column | str, revenue_usd: Column | str, profit_usd: Column |
     return F.when(F.coalesce(zero, F.lit(False)), F.lit(0.0)).otherwise(_col(value).cast("double"))
 
 
+def previous_day_text(as_of: Column | str) -> Column:
+    """The day before ``as_of`` as ``yyyy-MM-dd`` text."""
+    return F.date_format(F.date_sub(F.to_date(_col(as_of)), 1), "yyyy-MM-dd")
+
+
 def season(date: Column | str) -> Column:
     """Growing season of a date; null for a null date."""
     month = F.month(_col(date))

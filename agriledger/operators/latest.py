@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,20 +44,26 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def drop_oldest_version(df: DataFrame, key: str = "transaction_id",
-                        version: str = "version") -> DataFrame:
+                        version: str = "version", keep: str = "newer") -> DataFrame:
     """For a key having any version above 1, remove its rows at its smallest version.
 
     {1,2,3} leaves {2,3}; {1,2} leaves {2}; {1} stays; a lone {2} leaves nothing.
     Rows with a null key or a null version are kept and do not count toward the
     minimum. Not idempotent: applying it twice removes another version.
+    With ``keep="max"`` only the rows at each key's highest version are kept instead
+    (idempotent, and a lone {2} stays).
     """
-    window = Window.partitionBy(key)
-    lo, hi = "__min_version", "__max_version"
-    out = (df.withColumn(lo, F.min(version).over(window))
-             .withColumn(hi, F.max(version).over(window)))
-    keep = (F.col(key).isNull() | F.col(version).isNull()
-            | F.coalesce(F.col(hi) <= 1, F.lit(True)) | (F.col(version) > F.col(lo)))
-    return out.where(keep).drop(lo, hi)
+    # Version bounds per key are a grouped aggregate (combined in every partition before the
+    # shuffle) joined back, not a window: a key holding a large share of the rows is then
+    # split across tasks by adaptive execution's skew-join handling instead of landing whole
+    # in one window task. Small bounds are broadcast at run time.
+    lo, hi, k = "__min_version", "__max_version", "__bound_key"
+    bounds = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(k))
+              .agg(F.min(version).alias(lo), F.max(version).alias(hi)))
+    out = df.join(bounds, F.col(key) == F.col(k), "left")
+    unrevised = F.coalesce(F.col(hi) <= 1, F.lit(True))
+    kept = F.col(version) == F.col(hi) if keep == "max" else unrevised | (F.col(version) > F.col(lo))
+    return out.where(F.col(key).isNull() | F.col(version).isNull() | kept).drop(lo, hi, k)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

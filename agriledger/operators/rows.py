@@ -65,3 +65,13 @@ def sample_rows(df: DataFrame, n: int = 1, seed: int = 0, by: str | None = None)
     window = (Window.partitionBy(by) if by else Window.partitionBy(F.lit(0))).orderBy(key, F.rand(seed))
     rank = "__sample_rank"
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
+
+
+def sort_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ascending sort on several columns, nulls last (for exports; the jobs never need order)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
+def head(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``keys`` order (a top-n: each partition keeps only ``n``)."""
+    return df.orderBy(*[F.col(k).asc() for k in keys]).limit(n)

@@ -178,12 +178,18 @@ def classified_version_prune(spark: SparkSession, source: TableSource | str) ->
     return prune_versions(classified_union(spark, source))
 
 
+def floor_profit(df: DataFrame) -> DataFrame:
+    """Copy profit to ``profit_v2`` and ``profit_usd_v2``, both 0 where USD revenue is 0 or USD
+    profit is negative; otherwise a null stays null."""
+    return df.withColumns({
+        "profit_v2": floored("profit", "revenue_usd", "profit_usd"),
+        "profit_usd_v2": floored("profit_usd", "revenue_usd", "profit_usd")})
+
+
 def label(pruned: DataFrame, users: DataFrame, access: DataFrame,
           rules: Iterable[tuple[str, str, str]] = DEFAULT_REGION_RULES) -> DataFrame:
     """Floor profit, apply region rules, add season, branch and access email."""
-    out = pruned.withColumns({
-        "profit_v2": floored("profit", "revenue_usd", "profit_usd"),
-        "profit_usd_v2": floored("profit_usd", "revenue_usd", "profit_usd"),
+    out = floor_profit(pruned).withColumns({
         "region": override_region("region", "franchisee", list(rules)),
         "season": season("date_of_transaction"),
     })

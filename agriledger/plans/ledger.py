@@ -273,16 +273,28 @@ def ledger_expense(spark: SparkSession, source: TableSource | str) -> DataFrame:
 
 # --- USD conversion and routing ----------------------------------------------------------------
 
+def income_route(limit: float = USD_LIMIT, rule: str = "both") -> Column:
+    """Route of an income line. ``both`` (the ledger's rule): clean when revenue and cost of
+    goods are both within the limit, an anomaly when both exceed it, else rejected, so lines
+    without a cost are rejected. ``any``: an anomaly when any known amount exceeds the limit,
+    clean otherwise; rejected only when revenue is unknown."""
+    if rule == "both":
+        return route(["revenue_usd", "cogs_amount_usd"], limit)
+    revenue, cogs = F.col("revenue_usd"), F.col("cogs_amount_usd")
+    over = (revenue > limit) | F.coalesce(cogs > limit, F.lit(False))
+    return F.when(revenue.isNull(), F.lit(REJECTED)).when(over, F.lit(ANOMALY)).otherwise(F.lit(CLEAN))
+
+
 def income_lines(sale: DataFrame, machine_rent: DataFrame, advisory: DataFrame,
-                 limit: float = USD_LIMIT) -> DataFrame:
-    """Stacked income lines in USD (4 dp), routed by the limit on revenue and cost of goods."""
+                 limit: float = USD_LIMIT, rule: str = "both") -> DataFrame:
+    """Stacked income lines in USD (4 dp), routed by the limit (see :func:`income_route`)."""
     stacked = union_all([sale, machine_rent, advisory])
     converted = stacked.withColumns({
         "product_amount_usd": to_usd("product_amount", "currency_exchange_rate", 4),
         "revenue_usd": to_usd("revenue", "currency_exchange_rate", 4),
         "cogs_amount_usd": to_usd("cogs_amount", "currency_exchange_rate", 4),
     })
-    return converted.withColumn("route", route(["revenue_usd", "cogs_amount_usd"], limit)).select(*INCOME_COLUMNS)
+    return converted.withColumn("route", income_route(limit, rule)).select(*INCOME_COLUMNS)
 
 
 def expenditure_lines(purchase: DataFrame, machine_purchase: DataFrame, processing: DataFrame,

@@ -28,8 +28,7 @@ def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sin
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         streams.append(classify(reader.parquet(folder), module))
-    # One writer per day within a micro-batch, so each batch adds one file per day.
-    rows = union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction")).repartition("load_day")
+    rows = union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction"))
     return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .partitionBy("load_day").trigger(availableNow=True).start())
 

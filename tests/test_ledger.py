@@ -122,3 +122,16 @@ def test_refresh_replaces_and_reports(spark, scratch):
     assert first == second == {"master_data_global": 1, "anomaly_global": 1, "finance_global": 1,
                                "client_global": 1}
     assert spark.read.parquet(f"{scratch}/master_data_global").count() == 1
+
+
+def test_income_rule_any_option(spark):
+    rows = [sale(1, 50.0, None)]
+    rent = [{**HUB, "transaction_id": 9, "version": 1, "net_amount": 50.0}]
+    big = [sale(2, 20000.0, 5.0)]
+    src = source(spark, sale_txn=rows + big, machine_rent_txn=rent)
+    lines = {tag: L.ledger_sale(spark, src) if tag == "Sale" else L.ledger_machine_rent(spark, src)
+             for tag in ("Sale", "Machinery Rental")}
+    empty = L.ledger_advisory(spark, src)
+    routes = {(r.transaction_category, r.transaction_id): r.route for r in
+              L.income_lines(lines["Sale"], lines["Machinery Rental"], empty, rule="any").collect()}
+    assert routes == {("Sale", "1"): "clean", ("Sale", "2"): "anomaly", ("Machinery Rental", "9"): "clean"}

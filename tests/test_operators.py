@@ -128,3 +128,18 @@ def test_sample_rows_is_repeatable_and_bounded(spark):
     assert a == b and len(a) == 6
     assert set(a) <= {tuple(r) for r in df.collect()}
     assert sample_rows(df.limit(1), 5, seed=1).count() == 1
+
+
+def test_drop_oldest_version_keep_max_option(spark):
+    rows = [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (4, 2)]
+    df = spark.createDataFrame(rows, "t long, version long")
+    got = sorted(tuple(r) for r in drop_oldest_version(df, "t", keep="max").collect())
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 2)]
+
+
+def test_sort_rows_and_head(spark):
+    from agriledger.operators.rows import head, sort_rows
+
+    df = spark.createDataFrame([(2, "b"), (None, "a"), (1, "c")], "k long, v string")
+    assert [r.k for r in sort_rows(df, ["k"]).collect()] == [1, 2, None]
+    assert [r.v for r in head(df, ["v"], 2).collect()] == ["a", "b"]
