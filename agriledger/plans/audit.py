@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agriledger.operators.rows import sample_rows
 from agriledger.operators.union import union_all
-from agriledger.schemas import COMMON_NAMES, SOURCE_COLUMNS, TRANSACTION_TABLES
+from agriledger.schemas import COMMON_NAMES, TRANSACTION_TABLES
 from agriledger.session import tune
 from agriledger.sources.tables import (MissingColumnsError, TableSource, as_source, column_problems,
                                        conform, day_range, previous_day)
@@ -32,21 +32,18 @@ def schema_report(df: DataFrame, table: str) -> DataFrame:
     present = set(df.columns)
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
-    def weighted(cond_column: str, cond) -> F.Column:
-        if cond_column not in present:
+    def rows_where(column: str, bad_value) -> F.Column:
+        """Rows (counting copies) whose ``column`` is bad; null when the column is absent."""
+        if column not in present:
             return F.lit(None).cast("long")
-        return F.coalesce(F.sum(F.when(cond, F.col("__copies")).otherwise(0)), F.lit(0)).cast("long")
+        return F.coalesce(F.sum(F.when(bad_value(F.col(column)), F.col("__copies"))), F.lit(0)).cast("long")
 
-    rate = F.col("currency_exchange_rate")
     return copies.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("row_count"),
         (F.coalesce(F.sum("__copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-        weighted("transaction_date", F.col("transaction_date").isNull()).alias("null_date_rows")
-        if "transaction_date" in present else F.lit(None).cast("long").alias("null_date_rows"),
-        weighted("version", F.col("version").isNull()).alias("null_version_rows")
-        if "version" in present else F.lit(None).cast("long").alias("null_version_rows"),
-        weighted("currency_exchange_rate", rate.isNull() | (rate <= 0)).alias("bad_rate_rows")
-        if "currency_exchange_rate" in present else F.lit(None).cast("long").alias("bad_rate_rows"),
+        rows_where("transaction_date", lambda c: c.isNull()).alias("null_date_rows"),
+        rows_where("version", lambda c: c.isNull()).alias("null_version_rows"),
+        rows_where("currency_exchange_rate", lambda c: c.isNull() | (c <= 0)).alias("bad_rate_rows"),
     ).select(F.lit(table).alias("source_table"), F.lit(missing).cast("long").alias("missing_columns"),
              "row_count", "duplicate_rows", "null_date_rows", "null_version_rows", "bad_rate_rows")
 
@@ -103,7 +100,3 @@ def daily_extract(spark: SparkSession, source: TableSource | str, as_of: _dt.dat
         rows = conform(_load(spark, source, t), t, COMMON_NAMES).where(day_range("transaction_date", day))
         parts.append(rows.select(F.lit(t).alias("source_table"), *COMMON_NAMES))
     return union_all(parts)
-
-
-def declared_columns(table: str) -> list[str]:
-    return list(SOURCE_COLUMNS[table])

@@ -307,9 +307,10 @@ def classified_daily_load(spark: SparkSession, source: TableSource | str,
                           target: TableTarget | str | None = None,
                           days: Sequence[_dt.date] | None = None) -> DataFrame:
     """Load the given days (every dated day by default) into the stored daily table under
-    ``target`` (default: a folder under the shared checkpoint folder) and return what it holds."""
-    from agriledger.session import work_dir
+    ``target`` (default: a folder for this source under the shared checkpoint folder) and
+    return what it holds."""
+    from agriledger.session import source_key, work_dir
 
-    store = target or work_dir(spark, "classified_daily_load")
+    store = target or work_dir(spark, f"classified_daily_load/{source_key(source)}")
     daily_load(spark, source, store, days)
     return read_daily(spark, store)

@@ -15,7 +15,6 @@ Parquet tables or any :class:`~agriledger.sources.tables.TableSource`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -503,10 +502,6 @@ def ledger_row_accounting(spark: SparkSession, source: TableSource | str, limit:
     return row_accounting(ledger_routed(spark, source, limit), raw)
 
 
-def ledger_lines_by_tag(routed: DataFrame, tags: Sequence[str] = MODULE_TAGS) -> DataFrame:
-    return routed.where(F.col("transaction_category").isin(*tags))
-
-
 # --- full refresh ------------------------------------------------------------------------------
 
 def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget | str,
@@ -542,8 +537,8 @@ def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget
 
 def ledger_refresh(spark: SparkSession, source: TableSource | str, target: TableTarget | str | None = None,
                    limit: float = USD_LIMIT) -> DataFrame:
-    """Whole ledger refresh into ``target`` (default: a ``ledger_refresh`` folder under the
+    """Whole ledger refresh into ``target`` (default: a folder for this source under the
     shared checkpoint folder); returns the load report."""
-    from agriledger.session import work_dir
+    from agriledger.session import source_key, work_dir
 
-    return refresh(spark, source, target or work_dir(spark, "ledger_refresh"), limit)
+    return refresh(spark, source, target or work_dir(spark, f"ledger_refresh/{source_key(source)}"), limit)

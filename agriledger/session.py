@@ -71,6 +71,14 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def source_key(source: object) -> str:
+    """A short stable name for a source, so default output folders of different sources
+    never mix (a day loaded from one set of tables is never read back for another)."""
+    import hashlib
+
+    return hashlib.sha1(repr(source).encode()).hexdigest()[:12]
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` URI or plain path; None for other schemes."""
     if path.startswith("file:"):

@@ -1,5 +1,3 @@
-import datetime as dt
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
