@@ -3,7 +3,7 @@ where ``source`` is a folder of Parquet tables or a :class:`~agriledger.sources.
 
 from __future__ import annotations
 
-from agriledger.plans import audit, cash, classified, ledger, reports, txn, zscore
+from agriledger.plans import audit, cash, classified, dues, ledger, reports, txn, zscore
 
 JOBS = {
     # ledger lines, routing and marts
@@ -74,6 +74,9 @@ JOBS = {
     "approx_client_mart": reports.approx_client_mart,
     "approx_hub_amount_quantiles": reports.approx_hub_amount_quantiles,
     "approx_monthly_active_customers": reports.approx_monthly_active_customers,
+    # open amounts
+    "receivables_aging": dues.receivables_aging,
+    "payables_aging": dues.payables_aging,
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).
