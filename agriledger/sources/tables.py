@@ -31,6 +31,37 @@ class TableSource:
         raise NotImplementedError
 
 
+# Schemas of Parquet tables already read, by path and modification stamp. Reading a
+# Parquet table without a schema runs a Spark job to infer it; a table that has not
+# changed since is read with the schema it had.
+_PARQUET_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def _modification_stamp(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    status = fs.getFileStatus(jpath)
+    if status.isDirectory():
+        return max([status.getModificationTime()] + [s.getModificationTime() for s in fs.listStatus(jpath)])
+    return status.getModificationTime()
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the schema inferred earlier when the table is
+    unchanged (same modification stamp), so repeated reads plan without an inference job."""
+    stamp = _modification_stamp(spark, path)
+    key = (path, stamp) if stamp is not None else None
+    if key in _PARQUET_SCHEMAS:
+        return spark.read.schema(_PARQUET_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _PARQUET_SCHEMAS[key] = df.schema
+    return df
+
+
 @dataclass(frozen=True)
 class ParquetFolder(TableSource):
     """A folder holding one Parquet table (file or folder) per name: ``<root>/<table>.parquet``."""
@@ -38,7 +69,7 @@ class ParquetFolder(TableSource):
     root: str
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.root.rstrip('/')}/{table}.parquet")
+        return read_parquet(spark, f"{self.root.rstrip('/')}/{table}.parquet")
 
 
 @dataclass(frozen=True)
