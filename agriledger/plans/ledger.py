@@ -517,24 +517,34 @@ def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget
     """
     from agriledger.plans.audit import require_sources
     from agriledger.session import shared_dir
-    from agriledger.sources.sinks import as_target, write_replace
+    from agriledger.sources.sinks import as_target
 
     names = {**REFRESH_TABLES, **(tables or {})}
     require_sources(spark, source, [m.table for m in MODULES.values()])
     shared_dir(spark)
     routed = ledger_routed(spark, source, limit).checkpoint(eager=True)
     out = as_target(target)
-    write_replace(master_rows(routed), out, names["master"])
-    write_replace(anomaly_rows(routed), out, names["anomaly"])
+    # Independent writes are submitted together, so Spark schedules their stages side by side.
+    _write_together(out, {names["master"]: master_rows(routed), names["anomaly"]: anomaly_rows(routed)})
     master = out.read(spark, names["master"])
-    write_replace(finance_rows(master), out, names["finance"])
-    write_replace(client_rows(master), out, names["client"])
+    _write_together(out, {names["finance"]: finance_rows(master), names["client"]: client_rows(master)})
     return union_all([
         out.read(spark, names[part]).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(names[part]).alias("target_table"), F.col("row_count").cast("long"))
         for part in ("master", "anomaly", "finance", "client")])
 
 
+def _write_together(target: TableTarget, frames: dict[str, DataFrame]) -> None:
+    """Replace several tables, each write a Spark job submitted from its own thread."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from agriledger.sources.sinks import write_replace
+
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        for done in [pool.submit(write_replace, df, target, name) for name, df in frames.items()]:
+            done.result()
+
+
 def ledger_refresh(spark: SparkSession, source: TableSource | str, target: TableTarget | str | None = None,
                    limit: float = USD_LIMIT) -> DataFrame:
     """Whole ledger refresh into ``target`` (default: a folder for this source under the
