@@ -508,26 +508,34 @@ def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget
             limit: float = USD_LIMIT, tables: dict[str, str] | None = None) -> DataFrame:
     """Rebuild and replace the four ledger tables; return a load report (table, rows).
 
-    The sources' schemas are checked before any job runs. The routed lines are
-    checkpointed once to the cluster's shared checkpoint folder, so the master and
-    anomaly writes share one computation and an executor loss later does not rerun
-    the seven revision shuffles. The marts are computed from the master as written.
-    Every table is replaced, never appended to: rerunning (also after a stop part-way)
-    leaves the four tables as one clean run would.
+    The sources' schemas are checked before any job runs. The routed lines are written
+    once as a Parquet staging table, partitioned by route, in a fresh folder under the
+    cluster's shared checkpoint folder: the master and anomaly writes read only their own
+    route's files, the seven revision shuffles run once, and an executor lost later never
+    reruns them. The marts are
+    computed from the master as written. Every table is replaced, never appended to:
+    rerunning (also after a stop part-way) leaves the four tables as one clean run would.
+    The staging folder this run made is removed when the tables are written.
     """
     from agriledger.plans.audit import require_sources
-    from agriledger.session import shared_dir
+    from agriledger.session import remove_own_folder, work_dir
     from agriledger.sources.sinks import as_target
 
     names = {**REFRESH_TABLES, **(tables or {})}
     require_sources(spark, source, [m.table for m in MODULES.values()])
-    shared_dir(spark)
-    routed = ledger_routed(spark, source, limit).checkpoint(eager=True)
-    out = as_target(target)
-    # Independent writes are submitted together, so Spark schedules their stages side by side.
-    _write_together(out, {names["master"]: master_rows(routed), names["anomaly"]: anomaly_rows(routed)})
-    master = out.read(spark, names["master"])
-    _write_together(out, {names["finance"]: finance_rows(master), names["client"]: client_rows(master)})
+    staging = work_dir(spark, "ledger_refresh_staging", fresh=True)
+    # Partitioned by route, so the master and anomaly writes each read only their lines.
+    ledger_routed(spark, source, limit).write.mode("errorifexists").partitionBy("route").parquet(staging)
+    try:
+        routed = spark.read.parquet(staging).select(*MASTER_COLUMNS, "route", "amount_usd", "anomaly_category",
+                                                    "reason")
+        out = as_target(target)
+        # Independent writes are submitted together, so Spark schedules their stages side by side.
+        _write_together(out, {names["master"]: master_rows(routed), names["anomaly"]: anomaly_rows(routed)})
+        master = out.read(spark, names["master"])
+        _write_together(out, {names["finance"]: finance_rows(master), names["client"]: client_rows(master)})
+    finally:
+        remove_own_folder(spark, staging)
     return union_all([
         out.read(spark, names[part]).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(names[part]).alias("target_table"), F.col("row_count").cast("long"))

@@ -71,6 +71,14 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder a job created earlier in the same run (never an input or
+    a target the caller named)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def source_key(source: object) -> str:
     """A short stable name for a source, so default output folders of different sources
     never mix (a day loaded from one set of tables is never read back for another)."""
