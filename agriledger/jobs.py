@@ -77,6 +77,7 @@ JOBS = {
     # open amounts
     "receivables_aging": dues.receivables_aging,
     "payables_aging": dues.payables_aging,
+    "rate_drift": audit.rate_drift,
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).

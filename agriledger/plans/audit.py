@@ -100,3 +100,34 @@ def daily_extract(spark: SparkSession, source: TableSource | str, as_of: _dt.dat
         rows = conform(_load(spark, source, t), t, COMMON_NAMES).where(day_range("transaction_date", day))
         parts.append(rows.select(F.lit(t).alias("source_table"), *COMMON_NAMES))
     return union_all(parts)
+
+
+# A month's mean rate this far from the hub's overall mean (as a fraction) is flagged.
+RATE_DRIFT_LIMIT = 0.10
+
+
+def rate_drift(spark: SparkSession, source: TableSource | str, limit: float = RATE_DRIFT_LIMIT) -> DataFrame:
+    """Exchange-rate drift per hub and month over the rows of all seven sources.
+
+    For each hub (``user_id``) and month: rows, rows with a missing or non-positive rate,
+    the mean of the positive rates, the hub's mean over all months, the relative drift
+    (month mean / hub mean - 1), and whether it exceeds ``limit`` in either direction.
+    Undated rows are left out. Both means are grouped aggregates (the hub mean joined
+    back), so a hub with a large share of the rows is still combined per partition.
+    """
+    rows = union_all([conform(_load(spark, source, t), t, ["user_id", "transaction_date", "currency_exchange_rate"])
+                      for t in TRANSACTION_TABLES])
+    rate = F.col("currency_exchange_rate")
+    good = F.when(rate > 0, rate)
+    dated = rows.where(F.col("transaction_date").isNotNull()).select(
+        "user_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"), rate, good.alias("good"))
+    monthly = dated.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(good.isNull(), 1)).alias("bad_rate_rows"),
+        F.avg("good").alias("mean_rate"))
+    overall = dated.groupBy(F.col("user_id").alias("__hub")).agg(F.avg("good").alias("hub_mean_rate"))
+    joined = monthly.join(overall, F.col("user_id") == F.col("__hub"), "left").drop("__hub")
+    drift = F.when(F.col("hub_mean_rate") != 0, F.col("mean_rate") / F.col("hub_mean_rate") - 1)
+    return joined.select(
+        "user_id", "month", "rows", "bad_rate_rows", "mean_rate", "hub_mean_rate", drift.alias("drift"),
+        F.coalesce(F.abs(drift) > limit, F.lit(False)).alias("flagged"))
