@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference rows (multiset equality with float tolerance)."""
+"""Helpers to compare a Spark result with expected rows (multiset equality with float tolerance)."""
 
 from __future__ import annotations
 

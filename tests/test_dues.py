@@ -4,6 +4,7 @@ from agriledger.plans import dues
 from agriledger.sources.tables import FrameSource
 from tests.conftest import rows_of
 
+# A made-up hub for the test.
 HUB = dict(user_id=1, user_name="Hub", user_type="T", user_region="R", parent_name="F", country_name="C",
            transaction_date=dt.datetime(2022, 3, 1), currency_exchange_rate=2.0, category="Crop")
 

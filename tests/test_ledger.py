@@ -7,6 +7,7 @@ from agriledger.sources.tables import FrameSource, MissingColumnsError
 from tests.conftest import rows_of
 
 DAY = dt.datetime(2022, 3, 1)
+# A made-up hub for the test.
 HUB = dict(user_id=1, user_name="Hub One", user_type="Type A", user_region="North", parent_name="Fr",
            country_name="Land", transaction_date=DAY, currency_exchange_rate=1.0)
 

@@ -93,6 +93,7 @@ def test_group_zscore_needs_enough_totals(spark):
 
 
 def test_lookups_keep_row_count(spark):
+    # Franchisees, branches and emails are made up for the test.
     facts = spark.createDataFrame([("1", "F1"), ("2", "F2"), ("3", None), ("1", "F1")], "user_id string, franchisee string")
     users = spark.createDataFrame([(1, "B"), (1, "A"), (2, None), (2, None)], "user_id long, branch string")
     access = spark.createDataFrame([("F1", None), ("F1", "z@x"), ("F1", "a@x"), ("F1 ", "q@x")],
