@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agriledger.functions.scalars import (floored, override_region, season, to_usd_sql,
                                           transaction_type_sql)
@@ -44,6 +45,21 @@ EXTRA = ["purchase", "purchase_usd", "machine_purchase", "processing", "expenses
 UNION_COLUMNS = TEMPLATE + EXTRA
 MASTER_COLUMNS = UNION_COLUMNS + ["profit_v2", "profit_usd_v2", "season", "branch", "email"]
 
+# Types of the classified layout, for columns no stacked module provides.
+_TEXT = {"user_id", "user", "user_type", "franchisee", "transaction_type", "transaction_type_level_2",
+         "customer_name", "phone_number", "market_type", "product", "product_category", "unit_type",
+         "country", "region"}
+_WHOLE = {"transaction_id", "customer_id", "product_id", "quantity", "version"}
+
+
+def layout_type(column: str) -> T.DataType:
+    if column == "date_of_transaction":
+        return TIMESTAMP
+    if column in _WHOLE:
+        return T.LongType()
+    return T.StringType() if column in _TEXT else T.DoubleType()
+
+
 MODULE_TABLES = {
     "sale": "sale_txn", "purchase": "purchase_txn", "machine_purchase": "machine_purchase_txn",
     "machine_rent": "machine_rent_txn", "processing": "processing_txn", "expense": "expense_txn"}
@@ -159,8 +175,7 @@ def classified_machine_purchase(spark: SparkSession, source: TableSource | str)
 
 def union_modules(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack module mappings on the 38-column layout (template, then the module measures)."""
-    types = {f.name: f.dataType for df in frames for f in df.schema.fields}
-    return union_to_template(list(frames), TEMPLATE, types).select(*UNION_COLUMNS)
+    return union_to_template(list(frames), UNION_COLUMNS, {c: layout_type(c) for c in UNION_COLUMNS})
 
 
 def classified_union(spark: SparkSession, source: TableSource | str, where: Column | None = None) -> DataFrame:
