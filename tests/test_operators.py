@@ -142,3 +142,15 @@ def test_sort_rows_and_head(spark):
     df = spark.createDataFrame([(2, "b"), (None, "a"), (1, "c")], "k long, v string")
     assert [r.k for r in sort_rows(df, ["k"]).collect()] == [1, 2, None]
     assert [r.v for r in head(df, ["v"], 2).collect()] == ["a", "b"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.floats(-3e4, 3e4, allow_nan=False)),
+                          st.one_of(st.none(), st.floats(-3e4, 3e4, allow_nan=False))), min_size=1, max_size=30))
+def test_every_row_routes_to_exactly_one_part(spark, rows):
+    df = spark.createDataFrame(rows, "r double, c double")
+    clean, anomaly, rejected = split_threshold(df, ["r", "c"])
+    parts = [sorted(map(tuple, p.collect()), key=repr) for p in (clean, anomaly, rejected)]
+    assert sorted(parts[0] + parts[1] + parts[2], key=repr) == sorted(rows, key=repr)
+    assert all(r is not None and c is not None and r <= 10000 and c <= 10000 for r, c in parts[0])
+    assert all(r > 10000 and c > 10000 for r, c in parts[1])
