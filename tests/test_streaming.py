@@ -43,3 +43,24 @@ def test_classified_append_stores_every_row_once(spark, scratch):
     start_classified_append(spark, {"sale": f"{scratch}/sale"}, sink, checkpoint, max_files=1).awaitTermination()
     got = sorted((r.transaction_id, r.date_of_transaction) for r in read_appended(spark, sink).collect())
     assert [t for t, _ in got] == [0, 0, 1, 2, 9]
+
+
+def test_compaction_keeps_the_latest_lines(spark, scratch):
+    base = {**HUB, "transaction_date": dt.datetime(2022, 1, 10), "cogs_amount": 1.0}
+    batches = [
+        [{**base, "transaction_id": 1, "version": 1, "net_amount": 10.0},
+         {**base, "transaction_id": 2, "version": 1, "net_amount": 20.0}],
+        [{**base, "transaction_id": 1, "version": 2, "net_amount": 11.0}],
+        [{**base, "transaction_id": 1, "version": 1, "net_amount": 99.0},
+         {**base, "transaction_id": 3, "version": 1, "net_amount": 30.0}],
+    ]
+    store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
+    store.merge("a", {"Sale": rows_of(spark, "sale_txn", batches[0])})
+    store.merge("b", {"Sale": rows_of(spark, "sale_txn", batches[1])})
+    store.compact()
+    store.merge("c", {"Sale": rows_of(spark, "sale_txn", batches[2])})
+    got = sorted((r.transaction_id, r.version, r.revenue) for r in store.latest("Sale").collect())
+    assert got == [("1", 2, 11.0), ("2", 1, 20.0), ("3", 1, 30.0)]
+    store.compact()
+    again = sorted((r.transaction_id, r.version, r.revenue) for r in store.latest("Sale").collect())
+    assert again == got
