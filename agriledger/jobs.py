@@ -78,6 +78,7 @@ JOBS = {
     "receivables_aging": dues.receivables_aging,
     "payables_aging": dues.payables_aging,
     "rate_drift": audit.rate_drift,
+    "hub_monthly_margin": reports.hub_monthly_margin,
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).

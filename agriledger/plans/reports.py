@@ -124,3 +124,27 @@ def active_customers(income: DataFrame, lg_k: int = CUSTOMER_SKETCH_LG_K) -> Dat
 def approx_monthly_active_customers(spark: SparkSession, source: TableSource | str) -> DataFrame:
     """Approximate distinct paying customers per country and month across income lines."""
     return active_customers(ledger_income(spark, source))
+
+
+MARGIN_KEYS = ["country_name", "parent_name", "user_id", "month"]
+
+
+def monthly_margin(master: DataFrame) -> DataFrame:
+    """Monthly margins per hub across all modules of the master: USD revenue, cost of goods,
+    expenditure, direct and indirect cost (exact sums), gross margin (revenue - cost of
+    goods), net margin (gross margin - expenditure - direct - indirect cost) and the gross
+    margin as a share of revenue (null when revenue is 0). Undated lines are left out."""
+    dated = master.where(F.col("transaction_date").isNotNull()).withColumn(
+        "month", month_start("transaction_date"))
+    sums = dated.groupBy(*MARGIN_KEYS).agg(*[scaled_sum(c).alias(c) for c in FINANCE_MEASURES])
+    gross = F.col("revenue_usd") - F.col("cogs_amount_usd")
+    net = gross - F.col("expenditure_usd") - F.col("direct_cost_usd") - F.col("indirect_cost_usd")
+    return sums.select(
+        *MARGIN_KEYS, *FINANCE_MEASURES,
+        F.round(gross, 4).alias("gross_margin_usd"), F.round(net, 4).alias("net_margin_usd"),
+        F.when(F.col("revenue_usd") != 0, gross / F.col("revenue_usd")).alias("gross_margin_ratio"))
+
+
+def hub_monthly_margin(spark: SparkSession, source: TableSource | str, limit: float = USD_LIMIT) -> DataFrame:
+    """Monthly gross and net margin per hub from the ledger master."""
+    return monthly_margin(ledger_master(spark, source, limit))
