@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agriledger.functions.scalars import id_string_sql, sql_literal, to_int_sql, to_usd_sql
 from agriledger.operators.latest import keep_latest
