@@ -35,9 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.source:
         parser.error("give a known job and --source")
 
-    from agriledger.session import build_session
+    from agriledger.session import build_session, size_shuffle_partitions
 
     spark = build_session(f"agriledger-{args.job}", master=args.master)
+    size_shuffle_partitions(spark, args.source)
     job = JOBS[args.job]
     result = job(spark, args.source, args.target) if args.target and args.job in (
         "ledger_refresh", "classified_daily_load") else job(spark, args.source)

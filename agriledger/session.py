@@ -48,6 +48,25 @@ def build_session(app: str = "agriledger", master: str | None = None,
     return spark
 
 
+def size_shuffle_partitions(spark: SparkSession, source_root: str, target_bytes: int = 256 << 20,
+                            expansion: float = 4.0, minimum: int | None = None) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the source tables.
+
+    Parquet on disk is compressed; in a shuffle the same rows take roughly ``expansion``
+    times the space. The largest shuffle of every job here carries at most the whole
+    input once, so this many partitions keeps each near ``target_bytes`` before adaptive
+    execution coalesces small ones. Never fewer than the cluster's default parallelism.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    floor = minimum if minimum is not None else spark.sparkContext.defaultParallelism
+    partitions = max(floor, int(size * expansion / target_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -50,3 +50,16 @@ def test_append_and_partition_replace(spark, scratch):
     write_partitions(df.where(F.col("day") == "2022-01-02").withColumn("v", F.lit(9).cast("long")), scratch, "p", ["day"])
     got = sorted((r.v, str(r.day)) for r in spark.read.parquet(f"{scratch}/p").collect())
     assert got == [(1, "2022-01-01"), (9, "2022-01-02")]
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_root):
+    from agriledger.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffle_partitions(spark, f"{data_root}/sf0.001", minimum=1)
+        large = size_shuffle_partitions(spark, f"{data_root}/sf0.1", target_bytes=1 << 20, minimum=1)
+        assert small == 1 and large > 10
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(large)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
