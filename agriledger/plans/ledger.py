@@ -512,9 +512,9 @@ def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget
     once as a Parquet staging table, partitioned by route, in a fresh folder under the
     cluster's shared checkpoint folder: the master and anomaly writes read only their own
     route's files, the seven revision shuffles run once, and an executor lost later never
-    reruns them. The marts are
-    computed from the master as written. Every table is replaced, never appended to:
-    rerunning (also after a stop part-way) leaves the four tables as one clean run would.
+    reruns them. The marts are aggregated from the same clean lines, and the four writes
+    run side by side. Every table is replaced, never appended to: rerunning (also after a
+    stop part-way) leaves the four tables as one clean run would.
     The staging folder this run made is removed when the tables are written.
     """
     from agriledger.plans.audit import require_sources
@@ -530,10 +530,11 @@ def refresh(spark: SparkSession, source: TableSource | str, target: TableTarget
         routed = spark.read.parquet(staging).select(*MASTER_COLUMNS, "route", "amount_usd", "anomaly_category",
                                                     "reason")
         out = as_target(target)
-        # Independent writes are submitted together, so Spark schedules their stages side by side.
-        _write_together(out, {names["master"]: master_rows(routed), names["anomaly"]: anomaly_rows(routed)})
-        master = out.read(spark, names["master"])
-        _write_together(out, {names["finance"]: finance_rows(master), names["client"]: client_rows(master)})
+        master = master_rows(routed)
+        # The four writes are independent (each reads its route's files of the staging table),
+        # so they are submitted together and Spark schedules their stages side by side.
+        _write_together(out, {names["master"]: master, names["anomaly"]: anomaly_rows(routed),
+                              names["finance"]: finance_rows(master), names["client"]: client_rows(master)})
     finally:
         remove_own_folder(spark, staging)
     return union_all([
