@@ -70,8 +70,9 @@ def size_shuffle_partitions(spark: SparkSession, source_root: str, target_bytes:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local run or a test) is a fresh local
-    folder created and set as the checkpoint folder.
+    Only when the session names none and runs in local mode (a local run or a test) is
+    a fresh local folder created and set as the checkpoint folder; on a cluster a
+    machine-local folder would not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -79,6 +80,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="agriledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
