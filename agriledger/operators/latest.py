@@ -1,9 +1,11 @@
 """Revision handling: keep the latest row per key, drop the oldest version, first row per key.
 
-All are window functions partitioned by the key, so each is one shuffle on
-the key. ``row_number() == 1`` lets Spark insert a ``WindowGroupLimit`` that
-already keeps one row per key inside each input partition before the shuffle,
-so repeated revisions and duplicates do not travel.
+Keeping the latest row is a window partitioned by the key, one shuffle on the key;
+``row_number() == 1`` lets Spark insert a ``WindowGroupLimit`` that already keeps one
+row per key inside each input partition before the shuffle, so repeated revisions and
+duplicates do not travel. Dropping the oldest version and the first row per key are
+grouped aggregates (joined back for the former), which combine inside each partition
+before their shuffle.
 """
 
 from __future__ import annotations
