@@ -3,9 +3,9 @@ versions, labelled with season, hub branch and franchisee access email.
 
 Module mappings keep every row as stored (no duplicate or version removal).
 The union is pruned by dropping the oldest version of each revised transaction
-(one window on ``transaction_id`` across all modules), profit is floored, region
-rules applied, and two small lookups attached by broadcast joins whose size is
-checked first, so the master costs one shuffle of the fact rows.
+(version bounds per ``transaction_id`` across all modules, aggregated and joined
+back), profit is floored, region rules applied, and two small lookups attached by
+broadcast joins whose size is checked first.
 """
 
 from __future__ import annotations
