@@ -148,6 +148,10 @@ def column_problems(df: DataFrame, table: str, columns: list[str] | None = None)
 def _convert_sql(column: str, actual: T.DataType, declared: T.DataType) -> str:
     """SQL text reading a stored column as its declared type (the column itself when equal)."""
     c = "`" + column.replace("`", "``") + "`"
+    if isinstance(declared, T.DoubleType):
+        # NaN is a missing value, as a null is (Spark would otherwise sort it above every number).
+        value = c if actual == declared else f"CAST({c} AS DOUBLE)"
+        return f"nanvl({value}, CAST(NULL AS DOUBLE))"
     if actual == declared:
         return c
     if isinstance(declared, (T.TimestampNTZType, T.DateType)):

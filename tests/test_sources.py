@@ -63,3 +63,8 @@ def test_shuffle_partitions_follow_input_size(spark, data_root):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(large)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_nan_amounts_read_as_missing(spark):
+    df = spark.createDataFrame([(float("nan"),), (2.5,), (None,)], "net_amount double")
+    assert [r[0] for r in conform(df, "sale_txn", ["net_amount"]).collect()] == [None, 2.5, None]
