@@ -9,7 +9,7 @@ import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
 #: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 #: Stands between the words that are encoded in one call; it is a single token.
 BREAK = "\x00"
 
@@ -35,10 +35,22 @@ class Encoder:
         if len(ids) != 1:
             raise ValueError(f"{path} keeps white space")
         self.stop, self.known = ids[0], {}
+        self.marks = {"": b"", ",": self._ids(",").tobytes(), ".": self._ids(".").tobytes()}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """A word whose ids are known sooner, and the mark that was taken off its end.
+
+        The tokenizer parts marks from letters and lower-cases every letter by itself, which
+        is the same as for whole words but for a capital sigma.
+        """
+        mark = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else ""
+        stem = word[:-1] if mark else word
+        return (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem), mark
+
     def _learn(self, words: list[str]) -> None:
         ids = self._ids(f" {BREAK} ".join(words))
         ends = [*(np.flatnonzero(ids == self.stop) * 4).tolist(), len(ids) * 4]
@@ -52,13 +64,17 @@ class Encoder:
         split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        missing = list({word for words in split for word in words}.difference(self.known))
-        odd = [word for word in missing if BREAK in word]
-        for word in odd:
-            self.known[word] = self._ids(word).tobytes()
-        missing = [word for word in missing if BREAK not in word] if odd else missing
-        for start in range(0, len(missing), 2_000):
-            self._learn(missing[start:start + 2_000])
+        missing = {word for words in split for word in words}.difference(self.known)
+        parts = {word: self._stem(word) for word in missing}
+        stems = {stem for stem, _ in parts.values()}.difference(self.known)
+        odd = [stem for stem in stems if BREAK in stem]
+        for stem in odd:
+            self.known[stem] = self._ids(stem).tobytes()
+        stems = list(stems.difference(odd))
+        for start in range(0, len(stems), 2_000):
+            self._learn(stems[start:start + 2_000])
+        for word, (stem, mark) in parts.items():
+            self.known[word] = self.known[stem] + self.marks[mark]
         known = self.known
         return [b"".join([known[word] for word in words]) for words in split]
 
