@@ -40,8 +40,8 @@ def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most: i
     ``1 - (1 - s**r)**b``.
     """
     for rows in range(most, 0, -1):
-        miss = 1 - similarity ** rows
-        bands = int(np.ceil(np.log(1 - recall) / np.log(miss))) if 0 < miss < 1 else 1
+        agree = min(similarity ** rows, 1 - 1e-12)
+        bands = int(np.ceil(np.log1p(-recall) / np.log1p(-agree)))
         if bands * rows <= most:
             return bands, rows
     raise ValueError(f"{most} hashes cannot reach a recall of {recall}")

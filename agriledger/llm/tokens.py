@@ -9,7 +9,7 @@ import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Stands between the words that are encoded in one call; it is a single token.
 BREAK = "\x00"
 

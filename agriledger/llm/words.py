@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Characters hashed at once; bounds a task's memory, whatever a text's length.
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +111,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
     return mix(total), out
 
 
-def batches_of(texts: Iterable[str | None], chars: int = 1 << 22) -> Iterator[slice]:
+def batches_of(texts: Iterable[str | None], chars: int = 1 << 20) -> Iterator[slice]:
     """Slices of a list of texts that hold about ``chars`` characters each."""
     start, held, i = 0, 0, -1
     for i, text in enumerate(texts):
