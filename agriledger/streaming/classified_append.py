@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agriledger.plans.classified import MODULE_TABLES, UNION_COLUMNS, classify, union_modules
-from agriledger.schemas import struct_of
+from agriledger.streaming.lines import source_stream
 
 
 def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sink: str, checkpoint: str,
@@ -24,10 +24,7 @@ def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sin
     """Stream raw source files (module name -> folder) into the day-partitioned table at ``sink``."""
     streams = []
     for module, folder in folders.items():
-        reader = spark.readStream.schema(struct_of(MODULE_TABLES[module]))
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        streams.append(classify(reader.parquet(folder), module))
+        streams.append(classify(source_stream(spark, folder, MODULE_TABLES[module], max_files), module))
     rows = union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction"))
     return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .partitionBy("load_day").trigger(availableNow=True).start())
