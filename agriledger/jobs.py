@@ -35,6 +35,7 @@ JOBS = {
     "txn_expense": txn.txn_expense,
     "txn_machine_purchase": txn.txn_machine_purchase,
     "txn_master": txn.txn_master,
+    "txn_master_publish": txn.txn_master_publish,
     "txn_module_counts": txn.txn_module_counts,
     # cash basis
     "cash_sale": cash.cash_sale,
@@ -53,6 +54,7 @@ JOBS = {
     "classified_union": classified.classified_union,
     "classified_version_prune": classified.classified_version_prune,
     "classified_master": classified.classified_master,
+    "classified_master_publish": classified.classified_master_publish,
     "classified_profit_total": classified.classified_profit_total,
     "classified_season_counts": classified.classified_season_counts,
     "classified_daily_load": classified.classified_daily_load,
@@ -82,4 +84,4 @@ JOBS = {
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).
-WRITING_JOBS = {"ledger_refresh", "classified_daily_load"}
+WRITING_JOBS = {"ledger_refresh", "classified_daily_load", "txn_master_publish", "classified_master_publish"}

@@ -51,20 +51,29 @@ def update_where(df: DataFrame, condition: Column, values: Mapping[str, object])
         for k, v in values.items()})
 
 
-def sample_rows(df: DataFrame, n: int = 1, seed: int = 0, by: str | None = None) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 1, seed: int = 0, by: str | None = None,
+                columns: list[str] | None = None) -> DataFrame:
     """``n`` rows drawn uniformly without replacement, repeatable for a seed (per ``by`` group).
 
-    Each row gets a pseudo-random key from the seed and its content, with a seeded
-    random number breaking ties between identical rows; the ``n`` smallest keys win.
-    The top-``n`` filter lets Spark keep only ``n`` rows per group in every input
-    partition before the shuffle, so a large group never lands in one task whole.
+    Every row draws a number from the seed and its content, and the ``n`` smallest win.
+    Identical rows are counted first; the smallest of as many draws as there are copies are
+    then drawn directly, so each copy has its own chance and a block of copies costs no
+    more than one row. ``columns`` are returned (default: all); all columns tell rows apart.
     """
     from pyspark.sql import Window
 
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    window = (Window.partitionBy(by) if by else Window.partitionBy(F.lit(0))).orderBy(key, F.rand(seed))
-    rank = "__sample_rank"
-    return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n).drop(rank)
+    names = columns or df.columns
+    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).alias("__content")
+    groups = [content, *([F.col(by).alias("__by")] if by else [])]
+    rows = df.groupBy(*groups).agg(F.first(F.struct(*names)).alias("row"), F.count(F.lit(1)).alias("__copies"))
+    # The k-th smallest of c uniform draws, by way of the gaps between them.
+    draws = F.explode(F.sequence(F.lit(1), F.least(F.col("__copies"), F.lit(n)).cast("int"))).alias("__draw")
+    uniform = lambda i: (F.pmod(F.xxhash64("__content", i), F.lit(1 << 53)) + 0.5) / float(1 << 53)
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col("__draw")), F.lit(0.0),
+                        lambda total, i: total - F.log(uniform(i)) / (F.col("__copies") - i + 1))
+    window = Window.partitionBy("__by" if by else F.lit(0)).orderBy("__key", "__content", "__draw")
+    return (rows.select("*", draws).withColumn("__key", drawn).withColumn("__rank", F.row_number().over(window))
+            .where(F.col("__rank") <= n).select("row.*"))
 
 
 def sort_rows(df: DataFrame, columns: list[str]) -> DataFrame:

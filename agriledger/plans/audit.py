@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from agriledger.operators.rows import sample_rows
 from agriledger.operators.union import union_all
 from agriledger.schemas import COMMON_NAMES, TRANSACTION_TABLES
-from agriledger.session import tune
 from agriledger.sources.tables import (MissingColumnsError, TableSource, as_source, column_problems,
                                        conform, day_range, previous_day)
 
 
 def _load(spark: SparkSession, source: TableSource | str, table: str) -> DataFrame:
-    tune(spark)
     return as_source(source).load(spark, table)
 
 
@@ -85,8 +83,7 @@ def spot_check_sample(spark: SparkSession, source: TableSource | str, n: int = 1
     """``n`` random rows of each source (common columns), repeatable for a seed."""
     parts = []
     for t in TRANSACTION_TABLES:
-        rows = conform(_load(spark, source, t), t, COMMON_NAMES)
-        picked = sample_rows(rows, n, seed)
+        picked = sample_rows(conform(_load(spark, source, t), t), n, seed, columns=COMMON_NAMES)
         parts.append(picked.select(F.lit(t).alias("source_table"), *COMMON_NAMES))
     return union_all(parts)
 

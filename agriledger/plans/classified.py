@@ -26,13 +26,12 @@ from agriledger.operators.union import union_to_template
 from agriledger.plans.cash import (FARMER, FARMERS_HUB, PROFIT, QUANTITY, RATE, hub_columns, lit, paid_usd,
                                    select_spec)
 from agriledger.schemas import TIMESTAMP
-from agriledger.sources.sinks import TableTarget, write_csv, write_partitions, write_replace
-from agriledger.sources.tables import TableSource, day_range, scan_table, scan_users
+from agriledger.sources.sinks import (TableTarget, as_target, write_csv, write_partitions, write_replace,
+                                      write_replace_partitioned)
+from agriledger.sources.tables import TableSource, day_range, previous_day, scan_table, scan_users
 
-# Region corrections applied to the classified master: (franchisee, region, new region).
-DEFAULT_REGION_RULES: list[tuple[str, str, str]] = [
-    ("Sustainable Agriculture Solution (SAS)", "Timor Tengah Selatan", "Rajshahi"),
-]
+#: Stands for all dated days where a load takes days.
+EVERY_DAY = "every day"
 
 TEMPLATE = [
     "transaction_id", "user_id", "user", "user_type", "franchisee", "transaction_type",
@@ -202,7 +201,7 @@ def floor_profit(df: DataFrame) -> DataFrame:
 
 
 def label(pruned: DataFrame, users: DataFrame, access: DataFrame,
-          rules: Iterable[tuple[str, str, str]] = DEFAULT_REGION_RULES) -> DataFrame:
+          rules: Iterable[tuple[str, str, str]] = ()) -> DataFrame:
     """Floor profit, apply region rules, add season, branch and access email."""
     out = floor_profit(pruned).withColumns({
         "region": override_region("region", "franchisee", list(rules)),
@@ -215,7 +214,7 @@ def label(pruned: DataFrame, users: DataFrame, access: DataFrame,
 
 def classified_master(spark: SparkSession, source: TableSource | str,
                       access: DataFrame | None = None,
-                      rules: Iterable[tuple[str, str, str]] = DEFAULT_REGION_RULES) -> DataFrame:
+                      rules: Iterable[tuple[str, str, str]] = ()) -> DataFrame:
     """The 43-column classified master. ``access`` defaults to the ``franchise_access`` table."""
     users = scan_users(spark, source, ["user_id", "branch"])
     if access is None:
@@ -256,7 +255,7 @@ def seasonal_hub_profit(spark: SparkSession, source: TableSource | str) -> DataF
 
 def refresh_master(spark: SparkSession, source: TableSource | str, target: TableTarget | str,
                    access_csv: str | None = None, export_dir: str | None = None,
-                   rules: Iterable[tuple[str, str, str]] = DEFAULT_REGION_RULES,
+                   rules: Iterable[tuple[str, str, str]] = (),
                    table: str = "master_data") -> DataFrame:
     """Build and replace the stored classified master, then report the checks.
 
@@ -264,14 +263,15 @@ def refresh_master(spark: SparkSession, source: TableSource | str, target: Table
     the access list from a headed CSV when ``access_csv`` is given. Returns the
     profit total and the season counts of the written table.
     """
+    from agriledger.plans.audit import require_sources
     from agriledger.sources.tables import read_access_list
 
+    require_sources(spark, source, [MODULE_TABLES[module] for module in UNION_ORDER])
     if export_dir:
         for module in UNION_ORDER:
             write_csv(classified_module(spark, source, module), f"{export_dir.rstrip('/')}/{module}")
     access = read_access_list(spark, access_csv) if access_csv else None
     write_replace(classified_master(spark, source, access, rules), target, table)
-    from agriledger.sources.sinks import as_target
     written = as_target(target).read(spark, table)
     checks = value_counts(written, "season", "row_count").select(
         F.lit("season_count").alias("check"), "season", F.col("row_count").cast("double").alias("value"))
@@ -293,26 +293,34 @@ def day_filter(days: Sequence[_dt.date] | None) -> Column | None:
 
 
 def daily_load(spark: SparkSession, source: TableSource | str, target: TableTarget | str,
-               days: Sequence[_dt.date] | None = None, table: str = "classified_daily") -> None:
-    """Load the classified rows of the given days (every dated day when None) into the
-    stored table, one partition per day.
+               days: Sequence[_dt.date] | str | None = None, table: str = "classified_daily") -> None:
+    """Load the classified rows of the given days (by default yesterday) into the stored
+    table, one partition per day. :data:`EVERY_DAY` loads all days and replaces the table.
 
     Only the given days are read from each source. Each day's partition is replaced
     as a whole (dynamic overwrite), so reloading a day, running days in any order or
-    redoing a stopped run never duplicates rows. Null-dated rows are never loaded.
+    redoing a stopped run never duplicates rows. A day that has no rows any more is left
+    empty. Null-dated rows are never loaded.
     Rows are stored unpruned; readers apply :func:`prune_versions`.
     """
-    rows = classified_union(spark, source, day_filter(days))
+    if days is None:
+        days = [previous_day()]
+    rows = classified_union(spark, source, None if days == EVERY_DAY else day_filter(days))
     rows = rows.where(F.col("date_of_transaction").isNotNull()).withColumn(
         "load_day", F.to_date("date_of_transaction"))
     # Rebalance on the day: each day's rows land in few files, and AQE splits a day too
     # large for one task instead of sending it whole to one writer.
+    if days == EVERY_DAY:
+        write_replace_partitioned(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
+        return
     write_partitions(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
+    loaded = {r[0] for r in rows.select("load_day").distinct().collect()}
+    for day in sorted(set(days) - loaded):
+        as_target(target).clear(spark, table, f"load_day={day.isoformat()}")
 
 
 def read_daily(spark: SparkSession, target: TableTarget | str, table: str = "classified_daily") -> DataFrame:
     """The stored daily-loaded rows in the classified layout."""
-    from agriledger.sources.sinks import as_target
     stored = as_target(target).read(spark, table)
     return stored.select(*[F.col(c).cast(TIMESTAMP).alias(c) if c == "date_of_transaction" else F.col(c)
                            for c in UNION_COLUMNS])
@@ -320,8 +328,8 @@ def read_daily(spark: SparkSession, target: TableTarget | str, table: str = "cla
 
 def classified_daily_load(spark: SparkSession, source: TableSource | str,
                           target: TableTarget | str | None = None,
-                          days: Sequence[_dt.date] | None = None) -> DataFrame:
-    """Load the given days (every dated day by default) into the stored daily table under
+                          days: Sequence[_dt.date] | str | None = EVERY_DAY) -> DataFrame:
+    """Load the given days (every dated day by default; None for yesterday) into the stored daily table under
     ``target`` (default: a folder for this source under the shared checkpoint folder) and
     return what it holds."""
     from agriledger.session import source_key, work_dir
@@ -329,3 +337,14 @@ def classified_daily_load(spark: SparkSession, source: TableSource | str,
     store = target or work_dir(spark, f"classified_daily_load/{source_key(source)}")
     daily_load(spark, source, store, days)
     return read_daily(spark, store)
+
+
+def classified_master_publish(spark: SparkSession, source: TableSource | str,
+                              target: TableTarget | str | None = None) -> DataFrame:
+    """Replace the stored classified master and return its checks: profit total and season counts.
+
+    Without ``target`` the table goes to a fresh folder under the shared checkpoint folder.
+    """
+    from agriledger.session import work_dir
+
+    return refresh_master(spark, source, target or work_dir(spark, "classified_master", fresh=True))

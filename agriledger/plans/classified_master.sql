@@ -1,10 +1,9 @@
--- Pruned classified rows with floored profit, the region rule, season, hub branch and access email.
+-- Pruned classified rows with floored profit, season, hub branch and access email.
 SELECT p.transaction_id, p.user_id, p."user", p.user_type, p.franchisee, p.transaction_type,
        p.transaction_type_level_2, p.date_of_transaction, p.customer_name, p.phone_number, p.customer_id,
        p.market_type, p.product_id, p.product, p.product_category, p.quantity, p.unit_type, p.unit_price,
        p.product_amount, p.paid_amount, p.currency_rate, p.paid_amount_usd, p.country,
-       CASE WHEN p.franchisee = 'Sustainable Agriculture Solution (SAS)' AND p.region = 'Timor Tengah Selatan'
-            THEN 'Rajshahi' ELSE p.region END AS region,
+       p.region,
        p.revenue, p.revenue_usd, p.cogs, p.profit, p.profit_usd, p.expenses_usd, p.machine_purchase_usd,
        p.processing_usd, p.version, p.purchase, p.purchase_usd, p.machine_purchase, p.processing, p.expenses,
        CASE WHEN p.revenue_usd = 0 OR p.profit_usd < 0 THEN 0.0 ELSE p.profit END AS profit_v2,

@@ -5,7 +5,7 @@ the due date they are.
 Lines are the latest revision of every ledger line (the ledger's rule, with the due date
 carried along), so a balance settled in a later revision is no longer open. A line is
 open when its due amount is positive and its due date known; it is aged against an
-``as_of`` date (default: the latest transaction date in the data) into buckets, and
+``as_of`` date (default: the last day of business in the data) into buckets, and
 summed in USD (4 dp, exact sums) per hub, side and bucket.
 """
 
@@ -27,6 +27,8 @@ RECEIVABLE, PAYABLE = "receivable", "payable"
 # Days past due: not yet due, then 1-30, 31-60, 61-90 and over 90 days.
 BUCKETS = [(0, "not_due"), (30, "1-30"), (60, "31-60"), (90, "61-90")]
 OVER_90 = "90+"
+# Rows dated after the last day of business, by mistake, are less than this share.
+STRAY_SHARE = 0.005
 
 SIDES = [
     (RECEIVABLE, SALE_LINES, "due_receivable_date"),
@@ -76,10 +78,17 @@ def aging(lines: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def latest_date(spark: SparkSession, source: TableSource | str) -> _dt.date:
-    """The latest transaction date over the four sources (one small aggregate)."""
+    """The last day of business over the four sources: the latest day with at least
+    ``STRAY_SHARE`` of all rows on it or after it, so stray future dates do not count."""
     dates = union_all([scan_table(spark, source, m.table, ["transaction_date"]) for _, m, _ in SIDES])
-    found = dates.agg(F.max("transaction_date")).first()[0]
-    return found.date() if found else _dt.date.today()
+    days = (dates.where(F.col("transaction_date").isNotNull()).groupBy(F.to_date("transaction_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("day")).collect())
+    whole, later = sum(r["rows"] for r in days), 0
+    for row in days:
+        later += row["rows"]
+        if later >= STRAY_SHARE * whole:
+            return row["day"]
+    return _dt.date.today()
 
 
 def dues_aging(spark: SparkSession, source: TableSource | str, side: str,

@@ -1,4 +1,4 @@
--- Open payable amounts per hub by days past the due date, as of the latest transaction date,
+-- Open payable amounts per hub by days past the due date, as of the last day of business (stray later dates left out),
 -- over the latest revision of every line; USD rounded half-to-even to 4 dp and summed exactly.
 WITH purchase_txn_lines AS (
     SELECT * FROM (SELECT country_name, parent_name, user_type, user_region, user_name, coalesce(CAST(user_id AS VARCHAR), 'None') AS user_id, market_type, business_category, category, product, transaction_date, coalesce(CAST(transaction_id AS VARCHAR), 'None') AS transaction_id, coalesce(CAST(supplier_id AS VARCHAR), 'None') AS supplier_id, supplier_name, coalesce(CAST(supplier_mobile AS VARCHAR), 'None') AS supplier_mobile, supplier_gender, product_amount AS product_expenditure, net_amount AS expenditure, due_amount, version, currency_exchange_rate, 'Purchase' AS transaction_category, due_payable_date AS due_date FROM purchase_txn) AS l
@@ -9,7 +9,11 @@ machine_purchase_txn_lines AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY country_name DESC NULLS FIRST, parent_name DESC NULLS FIRST, user_id DESC NULLS FIRST, category DESC NULLS FIRST, product DESC NULLS FIRST, version DESC NULLS FIRST, user_type DESC NULLS FIRST, user_region DESC NULLS FIRST, user_name DESC NULLS FIRST, business_category DESC NULLS FIRST, transaction_date DESC NULLS FIRST, supplier_id DESC NULLS FIRST, supplier_name DESC NULLS FIRST, supplier_mobile DESC NULLS FIRST, supplier_gender DESC NULLS FIRST, expenditure DESC NULLS FIRST, due_amount DESC NULLS FIRST, currency_exchange_rate DESC NULLS FIRST, market_type DESC NULLS FIRST, transaction_category DESC NULLS FIRST, due_date DESC NULLS FIRST) = 1
 ),
 as_of AS (
-    SELECT CAST(max(transaction_date) AS DATE) AS d FROM (SELECT transaction_date FROM sale_txn UNION ALL SELECT transaction_date FROM machine_rent_txn UNION ALL SELECT transaction_date FROM purchase_txn UNION ALL SELECT transaction_date FROM machine_purchase_txn)
+    SELECT max(d) AS d FROM (
+        SELECT d, sum(n) OVER (ORDER BY d DESC) AS later, sum(n) OVER () AS whole FROM (
+            SELECT CAST(transaction_date AS DATE) AS d, count(*) AS n FROM (SELECT transaction_date FROM sale_txn UNION ALL SELECT transaction_date FROM machine_rent_txn UNION ALL SELECT transaction_date FROM purchase_txn UNION ALL SELECT transaction_date FROM machine_purchase_txn)
+            WHERE transaction_date IS NOT NULL GROUP BY 1))
+    WHERE later >= 0.005 * whole
 ),
 open_lines AS (
     SELECT country_name, parent_name, user_id, due_date, due_amount, currency_exchange_rate FROM purchase_txn_lines

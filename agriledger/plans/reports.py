@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from agriledger.functions.scalars import USD_LIMIT, exceeds, month_start, scaled_sum
 from agriledger.operators.aggregates import group_zscore
-from agriledger.plans.ledger import (CLIENT_KEYS, FINANCE_KEYS, FINANCE_MEASURES, ledger_income,
-                                     ledger_master)
+from agriledger.operators.union import union_all
+from agriledger.plans.ledger import (CLIENT_KEYS, FINANCE_KEYS, FINANCE_MEASURES, ledger_direct_cost,
+                                     ledger_income, ledger_indirect_cost, ledger_master)
 from agriledger.sources.tables import TableSource
 
 MONTHLY_KEYS = ["country_name", "parent_name", "user_id", "transaction_category", "month"]
@@ -129,22 +130,32 @@ def approx_monthly_active_customers(spark: SparkSession, source: TableSource | s
 MARGIN_KEYS = ["country_name", "parent_name", "user_id", "month"]
 
 
-def monthly_margin(master: DataFrame) -> DataFrame:
-    """Monthly margins per hub across all modules of the master: USD revenue, cost of goods,
-    expenditure, direct and indirect cost (exact sums), gross margin (revenue - cost of
-    goods), net margin (gross margin - expenditure - direct - indirect cost) and the gross
-    margin as a share of revenue (null when revenue is 0). Undated lines are left out."""
-    dated = master.where(F.col("transaction_date").isNotNull()).withColumn(
-        "month", month_start("transaction_date"))
-    sums = dated.groupBy(*MARGIN_KEYS).agg(*[scaled_sum(c).alias(c) for c in FINANCE_MEASURES])
+MARGIN_MEASURES = ["revenue_usd", "cogs_amount_usd", "direct_cost_usd", "indirect_cost_usd"]
+
+
+def monthly_margin(income: DataFrame, direct: DataFrame, indirect: DataFrame, limit: float = USD_LIMIT) -> DataFrame:
+    """Monthly margins per hub: USD revenue, cost of goods, direct and indirect cost (exact
+    sums), gross margin (revenue - cost of goods), net margin (gross margin - both costs)
+    and the gross margin as a share of revenue (null when revenue is 0).
+
+    Income is that of sales, rentals and advice. Stock purchases are no cost of a month:
+    goods are charged when they are sold. Lines over ``limit`` USD and undated lines are
+    left out.
+    """
+    within = lambda c: F.coalesce(F.col(c) <= limit, F.lit(True))
+    parts = [income.where(within("revenue_usd") & within("cogs_amount_usd")), direct.where(within("direct_cost_usd")),
+             indirect.where(within("indirect_cost_usd"))]
+    none = F.lit(None).cast("double")
+    stacked = union_all([p.select(*MARGIN_KEYS[:-1], month_start("transaction_date").alias("month"),
+                                  *((F.col(m) if m in p.columns else none).alias(m) for m in MARGIN_MEASURES)) for p in parts])
+    sums = stacked.where(F.col("month").isNotNull()).groupBy(*MARGIN_KEYS).agg(*[scaled_sum(c).alias(c) for c in MARGIN_MEASURES])
     gross = F.col("revenue_usd") - F.col("cogs_amount_usd")
-    net = gross - F.col("expenditure_usd") - F.col("direct_cost_usd") - F.col("indirect_cost_usd")
     return sums.select(
-        *MARGIN_KEYS, *FINANCE_MEASURES,
-        F.round(gross, 4).alias("gross_margin_usd"), F.round(net, 4).alias("net_margin_usd"),
+        *MARGIN_KEYS, *MARGIN_MEASURES, F.round(gross, 4).alias("gross_margin_usd"),
+        F.round(gross - F.col("direct_cost_usd") - F.col("indirect_cost_usd"), 4).alias("net_margin_usd"),
         F.when(F.col("revenue_usd") != 0, gross / F.col("revenue_usd")).alias("gross_margin_ratio"))
 
 
 def hub_monthly_margin(spark: SparkSession, source: TableSource | str, limit: float = USD_LIMIT) -> DataFrame:
-    """Monthly gross and net margin per hub from the ledger master."""
-    return monthly_margin(ledger_master(spark, source, limit))
+    """Monthly gross and net margin per hub from its income and expense lines."""
+    return monthly_margin(ledger_income(spark, source), ledger_direct_cost(spark, source), ledger_indirect_cost(spark, source), limit)

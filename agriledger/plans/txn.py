@@ -26,6 +26,9 @@ from agriledger.functions.scalars import id_string_sql, to_usd
 from agriledger.operators.aggregates import module_counts
 from agriledger.operators.latest import keep_latest, quoted
 from agriledger.operators.union import union_all
+from agriledger.plans.audit import require_sources
+from agriledger.session import work_dir
+from agriledger.sources.sinks import TableTarget, as_target, write_replace
 from agriledger.sources.tables import TableSource, scan_year
 
 DEFAULT_YEAR = 2022
@@ -178,3 +181,15 @@ def txn_master(spark: SparkSession, source: TableSource | str, year: int = DEFAU
 def txn_module_counts(spark: SparkSession, source: TableSource | str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load check: row and column count of every module's yearly result (seven rows)."""
     return module_counts({m.name: module_totals(spark, source, m, year) for m in MODULES})
+
+
+def txn_master_publish(spark: SparkSession, source: TableSource | str, target: TableTarget | str | None = None,
+                       year: int = DEFAULT_YEAR) -> DataFrame:
+    """Replace the stored yearly master (``financial_master_table``) and return what it holds.
+
+    Without ``target`` the table goes to a fresh folder under the shared checkpoint folder.
+    """
+    require_sources(spark, source, [m.table for m in MODULES])
+    store = as_target(target or work_dir(spark, "txn_master", fresh=True))
+    write_replace(txn_master(spark, source, year), store, "financial_master_table")
+    return store.read(spark, "financial_master_table")

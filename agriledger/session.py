@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; a cluster's own settings take precedence where given.
+# Constraint propagation costs seconds of planning on the ledger's wide unions and windows
+# and prunes nothing that the jobs rely on.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,20 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
-# Planner settings every job applies to the session it runs in. Constraint propagation
-# re-derives null and equality constraints through every projection; on the ledger's wide
-# unions and windows it costs seconds of planning per query and prunes nothing the jobs
-# rely on, so it is switched off. It changes plans' speed, never their results.
-JOB_SQL_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
-
-
-def tune(spark: SparkSession) -> None:
-    """Apply :data:`JOB_SQL_CONF` to the session."""
-    for key, value in JOB_SQL_CONF.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
-
-
 def build_session(app: str = "agriledger", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs expect."""
