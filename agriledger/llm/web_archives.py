@@ -28,6 +28,8 @@ from agriledger.session import work_dir
 
 #: Shorter payloads are always stored, whether they repeat or not.
 LEAST_BYTES = 100
+#: Hexadecimal digits of a digest that tell which pages may repeat.
+PREFIX = 5
 DATE = "1970-01-01T00:00:00Z"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -161,15 +163,26 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
     keys = pages.where(F.octet_length("html") >= LEAST_BYTES).groupBy("digest", "page_id").agg(F.count("*").alias("n"))
-    first = (keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n"))
+    first = stage(spark, keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n"), "archives")
+
+    # Only pages that may repeat are shuffled. The first five hexadecimal digits of repeating
+    # digests tell which; there are about a million of them at most.
+    start = F.substring("digest", 1, PREFIX).alias("prefix")
+    starts = F.broadcast(first.select(start).distinct())
+    pages = pages.select("*", start)
+    single = pages.join(starts, "prefix", "left_anti").withColumns(
+        {"turn": F.lit(1), "first": F.lit(None).cast("long"), "revisit": F.lit(False)})
     known = keys.drop("n").join(first, "digest").select(F.col("digest").alias("d"), F.col("page_id").alias("p"), "first", F.lit(True).alias("repeats"))
     turn = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url"))
-    rows = (pages.join(known, pages["page_id"].eqNullSafe(known["p"]) & (pages["digest"] == known["d"]), "left").withColumn("turn", turn)
-            .withColumn("revisit", F.coalesce("repeats", F.lit(False)) & ~(F.col("page_id").eqNullSafe(F.col("first")) & (F.col("turn") == 1))))
+    several = pages.join(starts, "prefix", "left_semi")
+    several = (several.join(known, several["page_id"].eqNullSafe(known["p"]) & (several["digest"] == known["d"]), "left").withColumn("turn", turn)
+               .withColumn("revisit", F.coalesce("repeats", F.lit(False)) & ~(F.col("page_id").eqNullSafe(F.col("first")) & (F.col("turn") == 1))))
+    columns = ["page_id", "turn", "url", "html", "digest", "first", "revisit"]
+    rows = single.select(columns).unionByName(several.select(columns))
     files, base = place(folder)
     files.create_dir(base, recursive=True)
-    return stage(spark, rows.select("page_id", "turn", "url", "html", "digest", "first", "revisit")
-                 .mapInArrow(write_whole(folder), "path string, records long"), "archives")
+    return stage(spark, rows.mapInArrow(
+        write_whole(folder), "path string, records long"), "archives")
 
 
 def normalise_archives(spark: SparkSession, archives: DataFrame, folder: str) -> DataFrame:
