@@ -116,6 +116,15 @@ def season(date: Column | str) -> Column:
             .when(month <= 9, F.lit(KHARIF_2)))
 
 
+def season_start(date: Column | str) -> Column:
+    """First day of the growing season a date falls in: 1 October, 1 April or 1 July. The
+    months January to March belong to the season begun in the October before."""
+    day = F.to_date(_col(date))
+    month = F.month(day)
+    began = F.when(month <= 3, F.add_months(F.trunc(day, "year"), -3)).when(month <= 6, F.add_months(F.trunc(day, "year"), 3))
+    return began.otherwise(F.trunc(day, "quarter"))
+
+
 def override_region(region: Column | str, franchisee: Column | str,
                     rules: list[tuple[str, str, str]]) -> Column:
     """Replace the region for (franchisee, region, new_region) rules; exact text match on both."""

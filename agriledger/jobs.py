@@ -3,7 +3,7 @@ where ``source`` is a folder of Parquet tables or a :class:`~agriledger.sources.
 
 from __future__ import annotations
 
-from agriledger.plans import audit, cash, classified, dues, ledger, reports, txn, zscore
+from agriledger.plans import audit, cash, classified, customers, dues, ledger, machines, reports, txn, zscore
 
 JOBS = {
     # ledger lines, routing and marts
@@ -80,6 +80,12 @@ JOBS = {
     "receivables_aging": dues.receivables_aging,
     "payables_aging": dues.payables_aging,
     "rate_drift": audit.rate_drift,
+    "hub_cash_position": dues.hub_cash_position,
+    "revenue_basis_comparison": reports.revenue_basis_comparison,
+    "revision_restatement": audit.revision_restatement,
+    "customer_accounts": customers.customer_accounts,
+    "customer_season_retention": customers.customer_season_retention,
+    "machine_rental_demand": machines.machine_rental_demand,
     "hub_monthly_margin": reports.hub_monthly_margin,
 }
 

@@ -45,6 +45,19 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.selectExpr("*", window).where(f"{rank} = 1").drop(rank)
 
 
+def latest_rows(df: DataFrame, keys: Sequence[str], version: str = "version") -> DataFrame:
+    """All rows of each key at its highest version; a null version counts as highest.
+
+    The highest version is a grouped aggregate joined back, so a key with very many rows is
+    combined in every partition and split by adaptive execution's skew-join handling.
+    """
+    rank = F.coalesce(F.col(version), F.lit(2 ** 63 - 1))
+    named = [F.col(k).alias(f"__key_{k}") for k in keys]
+    highest = df.groupBy(*named).agg(F.max(rank).alias("__highest"))
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    return df.join(highest, [*same, rank == F.col("__highest")], "left_semi")
+
+
 def drop_oldest_version(df: DataFrame, key: str = "transaction_id",
                         version: str = "version", keep: str = "newer") -> DataFrame:
     """For a key having any version above 1, remove its rows at its smallest version.

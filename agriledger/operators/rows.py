@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agriledger.functions.scalars import USD_LIMIT
+from agriledger.operators.latest import quoted
 
 CLEAN, ANOMALY, REJECTED = "clean", "anomaly", "rejected"
 
@@ -76,6 +78,20 @@ def sample_rows(df: DataFrame, n: int = 1, seed: int = 0, by: str | None = None,
             .where(F.col("__rank") <= n).select("row.*"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal rows have equal digests, so a shuffle that looks for
+    copies carries 32 bytes a row and no long texts. Every value is written with its length
+    before it and a null as ``-``, so no two different rows are written alike."""
+    parts = []
+    for field in df.schema.fields:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def sort_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Ascending sort on several columns, nulls last (for exports; the jobs never need order)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])

@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agriledger.operators.rows import sample_rows
+from agriledger.functions.scalars import month_start, to_usd
+from agriledger.operators.rows import row_digest, sample_rows
 from agriledger.operators.union import union_all
 from agriledger.schemas import COMMON_NAMES, TRANSACTION_TABLES
 from agriledger.sources.tables import (MissingColumnsError, TableSource, as_source, column_problems,
-                                       conform, day_range, previous_day)
+                                       conform, day_range, previous_day, scan_table)
 
 
 def _load(spark: SparkSession, source: TableSource | str, table: str) -> DataFrame:
@@ -21,29 +22,29 @@ def _load(spark: SparkSession, source: TableSource | str, table: str) -> DataFra
 
 def schema_report(df: DataFrame, table: str) -> DataFrame:
     """One row of checks for a raw source: declared columns missing or unconvertible, rows,
-    duplicate rows, rows with a null date or version, rows with a null or non-positive rate.
+    duplicate rows, rows with a null date or version, rows with a null or non-positive rate
+    (null where the column is absent).
 
-    Rows are grouped once on all columns, so the duplicate count and the dirt counts come
-    from one shuffle that carries each distinct row once with its number of copies.
+    Rows are grouped once on their digest, so the duplicate count and the dirt counts come
+    from one narrow shuffle that carries each distinct row once with its number of copies.
     """
     missing = len(column_problems(df, table))
-    present = set(df.columns)
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    date, version, rate = (F.col(c) for c in ("transaction_date", "version", "currency_exchange_rate"))
+    checks = {"null_date_rows": ("transaction_date", date.isNull()), "null_version_rows": ("version", version.isNull()),
+              "bad_rate_rows": ("currency_exchange_rate", rate.isNull() | (rate <= 0))}
+    flags = {name: bad for name, (column, bad) in checks.items() if column in df.columns}
+    copies = (df.select(row_digest(df).alias("__row"), *[bad.alias(name) for name, bad in flags.items()])
+              .groupBy("__row", *flags).agg(F.count(F.lit(1)).alias("__copies")))
 
-    def rows_where(column: str, bad_value) -> F.Column:
-        """Rows (counting copies) whose ``column`` is bad; null when the column is absent."""
-        if column not in present:
-            return F.lit(None).cast("long")
-        return F.coalesce(F.sum(F.when(bad_value(F.col(column)), F.col("__copies"))), F.lit(0)).cast("long")
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("__copies"))), F.lit(0)).cast("long")
 
-    return copies.agg(
-        F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("row_count"),
-        (F.coalesce(F.sum("__copies"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-        rows_where("transaction_date", lambda c: c.isNull()).alias("null_date_rows"),
-        rows_where("version", lambda c: c.isNull()).alias("null_version_rows"),
-        rows_where("currency_exchange_rate", lambda c: c.isNull() | (c <= 0)).alias("bad_rate_rows"),
-    ).select(F.lit(table).alias("source_table"), F.lit(missing).cast("long").alias("missing_columns"),
-             "row_count", "duplicate_rows", "null_date_rows", "null_version_rows", "bad_rate_rows")
+    counted = copies.agg(
+        rows_where(F.lit(True)).alias("row_count"), F.count(F.lit(1)).alias("__distinct"),
+        *[(rows_where(F.col(name)) if name in flags else F.lit(None).cast("long")).alias(name) for name in checks])
+    return counted.select(
+        F.lit(table).alias("source_table"), F.lit(missing).cast("long").alias("missing_columns"), "row_count",
+        (F.col("row_count") - F.col("__distinct")).alias("duplicate_rows"), *checks)
 
 
 def source_schema_check(spark: SparkSession, source: TableSource | str) -> DataFrame:
@@ -109,22 +110,62 @@ def rate_drift(spark: SparkSession, source: TableSource | str, limit: float = RA
     For each hub (``user_id``) and month: rows, rows with a missing or non-positive rate,
     the mean of the positive rates, the hub's mean over all months, the relative drift
     (month mean / hub mean - 1), and whether it exceeds ``limit`` in either direction.
-    Undated rows are left out. Both means are grouped aggregates (the hub mean joined
-    back), so a hub with a large share of the rows is still combined per partition.
+    Undated rows are left out. The sources are reduced to one row per hub and month first;
+    the hub's mean comes from its monthly sums.
     """
     rows = union_all([conform(_load(spark, source, t), t, ["user_id", "transaction_date", "currency_exchange_rate"])
                       for t in TRANSACTION_TABLES])
     rate = F.col("currency_exchange_rate")
     good = F.when(rate > 0, rate)
-    dated = rows.where(F.col("transaction_date").isNotNull()).select(
-        "user_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"), rate, good.alias("good"))
-    monthly = dated.groupBy("user_id", "month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(good.isNull(), 1)).alias("bad_rate_rows"),
-        F.avg("good").alias("mean_rate"))
-    overall = dated.groupBy(F.col("user_id").alias("__hub")).agg(F.avg("good").alias("hub_mean_rate"))
-    joined = monthly.join(overall, F.col("user_id") == F.col("__hub"), "left").drop("__hub")
+    monthly = (rows.where(F.col("transaction_date").isNotNull())
+               .groupBy("user_id", month_start("transaction_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.count(good).alias("good_rows"), F.sum(good).alias("rates")))
+    hub = Window.partitionBy("user_id")
+    joined = monthly.select(
+        "user_id", "month", "rows", (F.col("rows") - F.col("good_rows")).alias("bad_rate_rows"),
+        F.when(F.col("good_rows") > 0, F.col("rates") / F.col("good_rows")).alias("mean_rate"),
+        F.when(F.sum("good_rows").over(hub) > 0,
+               F.sum("rates").over(hub) / F.sum("good_rows").over(hub)).alias("hub_mean_rate"))
     drift = F.when(F.col("hub_mean_rate") != 0, F.col("mean_rate") / F.col("hub_mean_rate") - 1)
     return joined.select(
         "user_id", "month", "rows", "bad_rate_rows", "mean_rate", "hub_mean_rate", drift.alias("drift"),
         F.coalesce(F.abs(drift) > limit, F.lit(False)).alias("flagged"))
+
+
+# The amount each source reports, and the module it stands for.
+REPORTED = {
+    "sale_txn": ("Sale", "net_amount"), "machine_rent_txn": ("Machinery Rental", "net_amount"),
+    "advisory_txn": ("Advisory", "amount"), "purchase_txn": ("Purchase", "net_amount"),
+    "processing_txn": ("Processing", "production_cost"), "machine_purchase_txn": ("Machinery Purchase", "total_amount"),
+    "expense_txn": ("Expense", "total_amount")}
+
+
+def restatement(amounts: DataFrame) -> DataFrame:
+    """Monthly USD sums as first reported and as of the latest version, per module and hub.
+
+    ``amounts`` holds distinct source rows. They are summed per transaction, version, hub and
+    month before the window that finds each transaction's first and latest version, so it
+    never holds a transaction's single rows. A null version counts as the latest.
+    """
+    keys = ["transaction_category", "user_id", "month"]
+    sums = (amounts.groupBy(*keys, "transaction_id", F.coalesce("version", F.lit(2 ** 63 - 1)).alias("version"))
+            .agg(F.sum("usd").alias("usd")))
+    versions = Window.partitionBy("transaction_category", "transaction_id")
+    ranked = sums.select("*", F.min("version").over(versions).alias("first"), F.max("version").over(versions).alias("latest"))
+    is_first, is_latest = F.col("version") == F.col("first"), F.col("version") == F.col("latest")
+    return ranked.where(is_first | is_latest).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(is_first, F.col("usd"))), F.lit(0.0)).alias("first_usd"),
+        F.coalesce(F.sum(F.when(is_latest, F.col("usd"))), F.lit(0.0)).alias("latest_usd"),
+        F.count_distinct(F.when(F.col("first") < F.col("latest"), F.col("transaction_id"))).alias("revised_transactions"))
+
+
+def revision_restatement(spark: SparkSession, source: TableSource | str) -> DataFrame:
+    """How far later revisions moved each hub's monthly amounts from what was first reported."""
+    parts = []
+    for table, (module, amount) in REPORTED.items():
+        rows = scan_table(spark, source, table)
+        parts.append(rows.select(
+            F.lit(module).alias("transaction_category"), "user_id", month_start("transaction_date").alias("month"),
+            "transaction_id", "version", to_usd(amount, "currency_exchange_rate").alias("usd"),
+            row_digest(rows).alias("row")).distinct())
+    return restatement(union_all(parts))

@@ -7,6 +7,9 @@ carried along), so a balance settled in a later revision is no longer open. A li
 open when its due amount is positive and its due date known; it is aged against an
 ``as_of`` date (default: the last day of business in the data) into buckets, and
 summed in USD (4 dp, exact sums) per hub, side and bucket.
+
+The monthly cash position sets what each hub was paid and paid out beside the balances still
+open at the end of the month.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agriledger.functions.scalars import scaled_sum, to_usd
+from agriledger.functions.scalars import month_start, scaled_sum, to_usd
 from agriledger.operators.union import union_all
+from agriledger.plans import cash
 from agriledger.plans.ledger import (MACHINE_PURCHASE_LINES, MACHINE_RENT_LINES, PURCHASE_LINES, SALE_LINES,
-                                     LedgerModule, Out, lines_from)
+                                     LedgerModule, Out, lines_from, module_lines)
 from agriledger.sources.tables import TableSource, scan_table
 
 RECEIVABLE, PAYABLE = "receivable", "payable"
@@ -105,3 +109,34 @@ def receivables_aging(spark: SparkSession, source: TableSource | str, as_of: _dt
 def payables_aging(spark: SparkSession, source: TableSource | str, as_of: _dt.date | None = None) -> DataFrame:
     """Open amounts hubs owe suppliers, by days past the due date."""
     return dues_aging(spark, source, PAYABLE, as_of)
+
+
+PAID_IN, PAID_OUT = "paid_income_usd", "paid_expenditure_usd"
+CASH_SIDES = [(PAID_IN, cash.SALE), (PAID_IN, cash.MACHINE_RENT), (PAID_OUT, cash.PURCHASE),
+              (PAID_OUT, cash.PROCESSING), (PAID_OUT, cash.EXPENSE), (PAID_OUT, cash.MACHINE_PURCHASE)]
+BALANCES = {RECEIVABLE: "receivables_usd", PAYABLE: "payables_usd"}
+
+
+def cash_position(flows: DataFrame) -> DataFrame:
+    """Monthly sums of what was paid, and balances carried forward from month to month.
+
+    ``flows`` holds one USD value per line in the column it counts towards. Undated lines form
+    a row of their own (month null), which no month includes.
+    """
+    sums = flows.groupBy("user_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in (PAID_IN, PAID_OUT, *BALANCES.values())])
+    so_far = Window.partitionBy("user_id", F.col("month").isNull()).orderBy("month")
+    return sums.select("user_id", "month", PAID_IN, PAID_OUT, (F.col(PAID_IN) - F.col(PAID_OUT)).alias("net_cash_usd"),
+                       *[F.sum(c).over(so_far).alias(c) for c in BALANCES.values()])
+
+
+def hub_cash_position(spark: SparkSession, source: TableSource | str) -> DataFrame:
+    """Per hub and month: paid income less paid expenditure, with what customers still owe the
+    hub and what it still owes suppliers."""
+    paid = [cash.cash_lines(spark, source, module).select(
+        "user_id", month_start("date_of_transaction").alias("month"), F.col("paid_amount_usd").alias(column))
+        for column, module in CASH_SIDES]
+    due = [module_lines(spark, source, module).where(F.col("due_amount") > 0).select(
+        "user_id", month_start("transaction_date").alias("month"),
+        to_usd("due_amount", "currency_exchange_rate").alias(BALANCES[side])) for side, module, _ in SIDES]
+    return cash_position(union_all(paid + due))

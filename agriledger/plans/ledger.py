@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from agriledger.functions.scalars import USD_LIMIT, scaled_sum, sql_literal, to_usd
 from agriledger.operators.latest import keep_latest, quoted
-from agriledger.operators.rows import ANOMALY, CLEAN, REJECTED, route
+from agriledger.operators.rows import ANOMALY, CLEAN, REJECTED, route, row_digest
 from agriledger.operators.union import union_all
 from agriledger.schemas import HUB
 from agriledger.sources.sinks import TableTarget
@@ -307,6 +307,17 @@ def expenditure_lines(purchase: DataFrame, machine_purchase: DataFrame, processi
     return converted.withColumn("route", route(["expenditure_usd"], limit)).select(*EXPENDITURE_COLUMNS)
 
 
+def expense_lines(expense: DataFrame, limit: float = USD_LIMIT) -> DataFrame:
+    """Expense lines in USD (4 dp) as direct or indirect cost, by their exact expense category,
+    routed by the limit. Lines of any other category count as neither and are rejected."""
+    usd = to_usd("expenditure", "currency_exchange_rate", 4)
+    kind = F.col("expense_category")
+    priced = expense.withColumns({"direct_cost_usd": F.when(kind == DIRECT_COST, usd),
+                                  "indirect_cost_usd": F.when(kind == INDIRECT_COST, usd)})
+    priced = priced.withColumn("cost_usd", F.coalesce("direct_cost_usd", "indirect_cost_usd"))
+    return priced.withColumn("route", route(["cost_usd"], limit))
+
+
 def cost_lines(expense: DataFrame, category: str, usd_column: str, limit: float = USD_LIMIT) -> DataFrame:
     """Expense lines of one exact expense category in USD (4 dp), routed by the limit."""
     return (expense.where(F.col("expense_category") == category)
@@ -318,21 +329,15 @@ def cost_lines(expense: DataFrame, category: str, usd_column: str, limit: float
 class LedgerParts:
     income: DataFrame
     expenditure: DataFrame
-    direct_cost: DataFrame
-    indirect_cost: DataFrame
-    other_expense: DataFrame
+    expense: DataFrame
 
 
 def parts_from(lines: dict[str, DataFrame], limit: float = USD_LIMIT) -> LedgerParts:
     """Route module lines (by tag) into the ledger parts."""
-    expense = lines[EXPENSE]
-    other = expense.where(~F.coalesce(F.col("expense_category").isin(DIRECT_COST, INDIRECT_COST), F.lit(False)))
     return LedgerParts(
         income=income_lines(lines[SALE], lines[MACHINE_RENT], lines[ADVISORY], limit),
         expenditure=expenditure_lines(lines[PURCHASE], lines[MACHINE_PURCHASE], lines[PROCESSING], limit),
-        direct_cost=cost_lines(expense, DIRECT_COST, "direct_cost_usd", limit),
-        indirect_cost=cost_lines(expense, INDIRECT_COST, "indirect_cost_usd", limit),
-        other_expense=other,
+        expense=expense_lines(lines[EXPENSE], limit),
     )
 
 
@@ -353,16 +358,11 @@ def routed_lines(parts: LedgerParts) -> DataFrame:
     expenditure = parts.expenditure.withColumns({
         "amount_usd": F.col("expenditure_usd"), "anomaly_category": F.col("transaction_category"),
         "reason": null_usd})
-    direct = parts.direct_cost.withColumns({
-        "amount_usd": F.col("direct_cost_usd"), "anomaly_category": F.col("expense_category"),
-        "reason": null_usd})
-    indirect = parts.indirect_cost.withColumns({
-        "amount_usd": F.col("indirect_cost_usd"), "anomaly_category": F.col("expense_category"),
-        "reason": null_usd})
-    other = parts.other_expense.withColumns({
-        "route": F.lit(REJECTED), "amount_usd": F.lit(None).cast("double"),
-        "anomaly_category": F.col("expense_category"), "reason": F.lit("expense_category")})
-    stacked = union_all([income, expenditure, direct, indirect, other])
+    known = F.coalesce(F.col("expense_category").isin(DIRECT_COST, INDIRECT_COST), F.lit(False))
+    expense = parts.expense.withColumns({
+        "amount_usd": F.col("cost_usd"), "anomaly_category": F.col("expense_category"),
+        "reason": F.when(known, null_usd).otherwise(F.lit("expense_category"))})
+    stacked = union_all([income, expenditure, expense])
     return stacked.select(*MASTER_COLUMNS, "route", "amount_usd", "anomaly_category", "reason")
 
 
@@ -483,7 +483,7 @@ def row_accounting(routed: DataFrame, sources: dict[str, DataFrame],
         F.count(F.when(F.col("route") == ANOMALY, 1)).alias("anomaly_rows"),
         F.count(F.when(F.col("route") == REJECTED, 1)).alias("rejected_rows"))
     stats = union_all([
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        df.groupBy(row_digest(df)).agg(F.count(F.lit(1)).alias("__copies"))
           .agg(F.sum("__copies").alias("source_rows"), F.count(F.lit(1)).alias("distinct_rows"))
           .select(F.lit(tag).alias("transaction_category"),
                   F.coalesce(F.col("source_rows"), F.lit(0)).cast("long").alias("source_rows"),

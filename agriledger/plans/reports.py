@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from agriledger.functions.scalars import USD_LIMIT, exceeds, month_start, scaled_sum
 from agriledger.operators.aggregates import group_zscore
+from agriledger.operators.rows import CLEAN
 from agriledger.operators.union import union_all
-from agriledger.plans.ledger import (CLIENT_KEYS, FINANCE_KEYS, FINANCE_MEASURES, ledger_direct_cost,
-                                     ledger_income, ledger_indirect_cost, ledger_master)
-from agriledger.sources.tables import TableSource
+from agriledger.plans import cash, classified, txn
+from agriledger.plans.ledger import (ADVISORY, CLIENT_KEYS, FINANCE_KEYS, FINANCE_MEASURES, MACHINE_RENT, SALE,
+                                     ledger_direct_cost, ledger_income, ledger_indirect_cost, ledger_master)
+from agriledger.sources.tables import TableSource, year_range
 
 MONTHLY_KEYS = ["country_name", "parent_name", "user_id", "transaction_category", "month"]
 
@@ -159,3 +161,40 @@ def monthly_margin(income: DataFrame, direct: DataFrame, indirect: DataFrame, li
 def hub_monthly_margin(spark: SparkSession, source: TableSource | str, limit: float = USD_LIMIT) -> DataFrame:
     """Monthly gross and net margin per hub from its income and expense lines."""
     return monthly_margin(ledger_income(spark, source), ledger_direct_cost(spark, source), ledger_indirect_cost(spark, source), limit)
+
+
+BASES = ["ledger", "txn", "cash", "classified"]
+
+
+def revenue_comparison(lines: DataFrame) -> DataFrame:
+    """USD revenue and transactions of each basis side by side, per module, hub and month.
+
+    Lines are first summed per transaction, so that counting transactions needs no distinct.
+    """
+    keys = ["module", "user_id", "month"]
+    per_transaction = lines.groupBy(*keys, "basis", "transaction_id").agg(F.sum("revenue_usd").alias("revenue_usd"))
+    measures = []
+    for basis in BASES:
+        here = F.col("basis") == basis
+        measures += [F.coalesce(F.sum(F.when(here, F.col("revenue_usd"))), F.lit(0.0)).alias(f"{basis}_revenue_usd"),
+                     F.count(F.when(here, F.col("transaction_id"))).alias(f"{basis}_transactions")]
+    return per_transaction.groupBy(*keys).agg(*measures)
+
+
+def revenue_basis_comparison(spark: SparkSession, source: TableSource | str, year: int = txn.DEFAULT_YEAR) -> DataFrame:
+    """What the ledger, the yearly, the cash and the classified master report as a year's
+    revenue for the same hub and month, to explain dashboards that differ."""
+    # The master's revenue lines are the clean income lines.
+    ledger = ledger_income(spark, source).where(F.col("route") == CLEAN)
+    yearly = union_all([txn.txn_sale(spark, source, year), txn.txn_machine_rent(spark, source, year),
+                        txn.txn_advisory(spark, source, year)])
+    paid = union_all([cash.cash_sale(spark, source), cash.cash_machine_rent(spark, source)])
+    pruned = classified.classified_version_prune(spark, source)
+    bases = [(ledger, "transaction_category", "transaction_date"), (yearly, "transaction_category", "transaction_date"),
+             (paid, "transaction_type_level_2", "date_of_transaction"),
+             (pruned, "transaction_type_level_2", "date_of_transaction")]
+    lines = [rows.where(year_range(date, year) & F.col(module).isin(SALE, MACHINE_RENT, ADVISORY)).select(
+        F.lit(basis).alias("basis"), F.col(module).alias("module"), "user_id", month_start(date).alias("month"),
+        F.col("transaction_id").cast("string").alias("transaction_id"), "revenue_usd")
+        for basis, (rows, module, date) in zip(BASES, bases)]
+    return revenue_comparison(union_all(lines))
