@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from agriledger.plans.classified import MODULE_TABLES, UNION_COLUMNS, classify, union_modules
 from agriledger.streaming.lines import source_stream
 
+WRITERS_A_DAY = 2
+
 
 def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sink: str, checkpoint: str,
                             max_files: int | None = None) -> StreamingQuery:
@@ -25,7 +27,9 @@ def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sin
     streams = []
     for module, folder in folders.items():
         streams.append(classify(source_stream(spark, folder, MODULE_TABLES[module], max_files), module))
-    rows = union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction"))
+    # Each day goes to a few tasks, so that a batch writes few files a day.
+    rows = (union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction"))
+            .repartition("load_day", F.pmod(F.xxhash64("transaction_id"), F.lit(WRITERS_A_DAY))))
     return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .partitionBy("load_day").trigger(availableNow=True).start())
 

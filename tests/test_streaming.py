@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from agriledger.plans import ledger as L
 from agriledger.streaming.classified_append import read_appended, start_classified_append
 from agriledger.streaming.lines import LineStore, read_finance, start_latest_lines, update_finance
@@ -22,7 +24,7 @@ def test_late_revision_moves_a_sale_and_corrects_the_old_month(spark, scratch):
     published = f"{scratch}/published"
     months = []
     query = start_latest_lines(spark, {"Sale": f"{folder}/*"}, store, f"{scratch}/checkpoint", max_files=1,
-                               after_batch=lambda batch, _: months.append(update_finance(store, batch, published)))
+                               before_commit=lambda *change: months.append(update_finance(store, *change, published)))
     query.awaitTermination()
     assert months == [[dt.date(2022, 1, 1)], [dt.date(2022, 1, 1), dt.date(2022, 2, 1)]]
     rows = read_finance(spark, published).collect()
@@ -45,22 +47,37 @@ def test_classified_append_stores_every_row_once(spark, scratch):
     assert [t for t, _ in got] == [0, 0, 1, 2, 9]
 
 
-def test_compaction_keeps_the_latest_lines(spark, scratch):
+def sale(spark, store, *rows):
     base = {**HUB, "transaction_date": dt.datetime(2022, 1, 10), "cogs_amount": 1.0}
-    batches = [
-        [{**base, "transaction_id": 1, "version": 1, "net_amount": 10.0},
-         {**base, "transaction_id": 2, "version": 1, "net_amount": 20.0}],
-        [{**base, "transaction_id": 1, "version": 2, "net_amount": 11.0}],
-        [{**base, "transaction_id": 1, "version": 1, "net_amount": 99.0},
-         {**base, "transaction_id": 3, "version": 1, "net_amount": 30.0}],
-    ]
+    return store.batch_lines({"Sale": rows_of(spark, "sale_txn", [
+        {**base, "transaction_id": i, "version": version, "net_amount": amount} for i, version, amount in rows])})
+
+
+def held(store):
+    return sorted((r.transaction_id, r.version, r.revenue) for r in store.latest("Sale").collect())
+
+
+def test_a_batch_rewrites_only_the_ranges_of_its_keys(spark, scratch):
+    store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]}, width=10)
+    store.merge(sale(spark, store, (1, 1, 10.0), (2, 1, 20.0), (15, 1, 5.0)))
+    before = store.state()
+    # A revision, and a late row of an older version, which loses.
+    for _ in range(2):  # delivered twice
+        store.merge(sale(spark, store, (1, 2, 11.0), (2, 0, 99.0), (31, 1, 30.0)))
+    after = store.state()
+    assert held(store) == [("1", 2, 11.0), ("15", 1, 5.0), ("2", 1, 20.0), ("31", 1, 30.0)]
+    assert {key for key in after if after[key] != before.get(key)} == {("Sale", 0), ("Sale", 3)}
+
+
+def test_a_batch_that_fails_before_its_commit_changes_nothing(spark, scratch):
     store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
-    store.merge("a", {"Sale": rows_of(spark, "sale_txn", batches[0])})
-    store.merge("b", {"Sale": rows_of(spark, "sale_txn", batches[1])})
-    store.compact()
-    store.merge("c", {"Sale": rows_of(spark, "sale_txn", batches[2])})
-    got = sorted((r.transaction_id, r.version, r.revenue) for r in store.latest("Sale").collect())
-    assert got == [("1", 2, 11.0), ("2", 1, 20.0), ("3", 1, 30.0)]
-    store.compact()
-    again = sorted((r.transaction_id, r.version, r.revenue) for r in store.latest("Sale").collect())
-    assert again == got
+    store.merge(sale(spark, store, (1, 1, 10.0)))
+
+    def fail(old, new):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        store.merge(sale(spark, store, (1, 2, 11.0)), fail)
+    assert held(store) == [("1", 1, 10.0)]
+    store.merge(sale(spark, store, (1, 2, 11.0)))
+    assert held(LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})) == [("1", 2, 11.0)]

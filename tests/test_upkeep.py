@@ -30,16 +30,6 @@ def sources(spark, **tables):
     return FrameSource({t: rows_of(spark, t, tables.get(t, [])) for t in [*TRANSACTION_TABLES, "hub_users", "franchise_access"]})
 
 
-def test_compaction_leaves_a_batch_that_is_being_written(spark, scratch):
-    store = LineStore(spark, f"{scratch}/store", {"Sale": ledger.MODULES["Sale"]})
-    sale = lambda i: {"Sale": rows_of(spark, "sale_txn", [{**HUB, "transaction_id": i, "net_amount": 1.0}])}
-    store.merge("a", sale(1))
-    store.append(store.batch_lines(sale(2)), "b")  # written, but not committed yet
-    store.compact()
-    store.merge("b", sale(2))
-    assert sorted(r["transaction_id"] for r in store.latest("Sale").collect()) == ["1", "2"]
-
-
 def test_reloading_a_day_that_is_now_empty_clears_it(spark, scratch):
     load = lambda day: classified.daily_load(
         spark, sources(spark, sale_txn=[{**HUB, "transaction_id": 1, "transaction_date": day}]), scratch, [DAY.date(), dt.date(2022, 3, 2)])
