@@ -1,10 +1,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from agriledger.plans import ledger as L
+from agriledger.plans.reference_sql import reference_sql
+from agriledger.sources.tables import scan_table
 from agriledger.streaming.classified_append import read_appended, start_classified_append
 from agriledger.streaming.lines import LineStore, read_finance, start_latest_lines, update_finance
+from agriledger.testing import duckdb_rows, mismatch
 from tests.conftest import rows_of
 
 # A made-up hub and sale for the test.
@@ -81,3 +85,14 @@ def test_a_batch_that_fails_before_its_commit_changes_nothing(spark, scratch):
     assert held(store) == [("1", 1, 10.0)]
     store.merge(sale(spark, store, (1, 2, 11.0)))
     assert held(LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})) == [("1", 2, 11.0)]
+
+
+def test_merged_batches_give_the_ledger_master(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    store = LineStore(spark, scratch, width=500)
+    sources = {tag: scan_table(spark, tables, m.table) for tag, m in L.MODULES.items()}
+    part = F.coalesce(F.dayofmonth("transaction_date") % 2, F.lit(0))
+    for number in (1, 0, 1):  # one batch comes twice
+        store.merge(store.batch_lines({tag: df.where(part == number) for tag, df in sources.items()}))
+    columns, rows = duckdb_rows(reference_sql("ledger_master"), tables)
+    assert mismatch(store.master(), columns, rows) is None
