@@ -1,9 +1,9 @@
 """Training documents that hold test items of a benchmark, also edited ones.
 
-Every test item is cut into passages. Runs of three words are the seeds: of every few that
-follow each other in a passage, the one that is rarest in the whole corpus. Where a seed
-occurs in a document, the words around it are aligned with the passage (Smith-Waterman), so
-copies with words changed, left out or put in still score high.
+Every test item is cut into passages. Every run of three words in a passage is a seed. Where
+one occurs in a document, the words around it are aligned with the passage (Smith-Waterman),
+so copies with words changed, left out or put in still score high. Places that share too few
+words with the passage to reach the least score are ruled out before.
 
 The benchmark is the small side. It is handled in blocks of bounded size; each is sent to
 all tasks, and documents never move.
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from agriledger.llm.words import batches_of, hash_words, shingles
 
-#: Words of a seed, and how many seeds in a row compete for being the rarest.
+#: Words of a seed.
 SEED_WORDS = 3
-CHOICE = 6
 #: Words of a passage at most; longer items are cut into several.
 PASSAGE = 200
 #: Least alignment score as a share of the passage's words.
@@ -31,6 +30,10 @@ LEAST = 0.4
 #: Bytes of benchmark text that one block holds on average.
 BLOCK_BYTES = 16 << 20
 TABLE_BITS = 22
+#: Bits of a word's hash by which a passage's words are recognised.
+MARK_BITS = 10
+#: Pairs of a place and a seed that are looked at together, about.
+PAIRS = 1 << 20
 
 
 @dataclass
@@ -46,6 +49,7 @@ class Passages:
     def __post_init__(self) -> None:
         order = np.argsort(self.grams, kind="stable")
         self.grams, self.owners, self.places = self.grams[order], self.owners[order], self.places[order]
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
 
     def seen(self) -> np.ndarray:
         """A table that tells quickly which hashes cannot be seeds."""
@@ -53,13 +57,22 @@ class Passages:
         table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
         return table
 
-    def hits(self, table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a place in ``grams`` and a seed with the same hash."""
-        at = np.flatnonzero(table[grams >> np.uint64(64 - TABLE_BITS)])
-        low, high = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
-        times = high - low
-        seeds = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
-        return np.repeat(at, times), seeds
+    def marks(self) -> np.ndarray:
+        """Per passage, which leading bits its words' hashes have."""
+        table = np.zeros((len(self.words), 1 << MARK_BITS), bool)
+        for line, words in zip(table, self.words):
+            line[words >> np.uint64(64 - MARK_BITS)] = True
+        return table
+
+    def hits(self, table: np.ndarray, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every pair of a place in ``grams`` and a seed with the same hash, some at a time."""
+        places = np.flatnonzero(table[grams >> np.uint64(64 - TABLE_BITS)])
+        first, last = (np.searchsorted(self.grams, grams[places], side) for side in ("left", "right"))
+        places, first, counts = (x[last > first] for x in (places, first, last - first))
+        parts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS)) + 1
+        for at, low, times in zip(*(np.split(x, parts) for x in (places, first, counts))):
+            seeds = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
+            yield np.repeat(at, times), seeds
 
 
 def passages_of(items: list[tuple[int, str]]) -> Passages:
@@ -76,42 +89,6 @@ def passages_of(items: list[tuple[int, str]]) -> Passages:
     return Passages(np.array(ids, object), parts, grams, owners, np.arange(len(grams)) - cuts[owners])
 
 
-def count_seeds(block: Passages) -> Callable:
-    """How often the block's seeds occur in a partition's documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = np.unique(block.grams), block.seen()
-        total = np.zeros(len(known), np.int64)
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in batches_of(texts):
-                grams, _ = shingles(*hash_words(texts[part]), SEED_WORDS)
-                grams = grams[table[grams >> np.uint64(64 - TABLE_BITS)]]
-                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                total += np.bincount(at[known[at] == grams], minlength=len(known))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "times"])
-    return run
-
-
-def rarest(block: Passages, docs: DataFrame) -> Passages:
-    """``block`` with only the seeds that are the rarest of some ``CHOICE`` in a row."""
-    counts = (docs.select("text").mapInArrow(count_seeds(block), "seed long, times long")
-              .groupBy("seed").agg(F.sum("times").alias("times")).collect())
-    known = np.unique(block.grams)
-    times = np.zeros(len(known), np.int64)
-    for row in counts:
-        times[row["seed"]] = row["times"]
-    order = np.lexsort((block.places, block.owners))
-    owners, rank = block.owners[order], times[np.searchsorted(known, block.grams[order])]
-    kept = np.zeros(len(order), bool)
-    for a, b in zip(*(np.searchsorted(owners, np.arange(len(block.words)), side) for side in ("left", "right"))):
-        if b > a:
-            ranks = np.lib.stride_tricks.sliding_window_view(rank[a:b], min(CHOICE, b - a))
-            kept[a + np.arange(len(ranks)) + ranks.argmin(1)] = True
-    order = order[kept]
-    return Passages(block.items, block.words, block.grams[order], block.owners[order], block.places[order])
-
-
 def align(passages: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman scores of pairs of word sequences, all pairs at once.
 
@@ -131,29 +108,35 @@ def align(passages: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def search(block: Passages, table: np.ndarray, texts: list[str | None], least: float) -> list[tuple[int, int, float]]:
-    """Pairs (text number, passage number, score) of at least ``least``."""
+def search(block: Passages, table: np.ndarray, marks: np.ndarray, texts: list[str | None], least: float) -> list[tuple[int, int, float]]:
+    """Triples (text number, passage number, score) with a score of at least ``least``."""
     words, offsets = hash_words(texts)
     grams, cuts = shingles(words, offsets, SEED_WORDS)
-    at, seeds = block.hits(table, grams)
-    if not len(at):
-        return []
-    text = np.searchsorted(cuts, at, side="right") - 1
-    owner = block.owners[seeds]
-    lengths = np.array([len(w) for w in block.words])
-    slack = lengths[owner] // 4 + 4
-    start = at - cuts[text] - block.places[seeds]
-    pairs = np.unique(np.stack([text, owner, start // slack]), axis=1)
-    pairs = pairs[:, np.argsort(lengths[pairs[1]], kind="stable")]
-    found = {}
-    for low in range(0, pairs.shape[1], 512):
-        text, owner, cell = pairs[:, low:low + 512]
-        slack = lengths[owner] // 4 + 4
+    short, found = words >> np.uint64(64 - MARK_BITS), {}
+    for at, seeds in block.hits(table, grams):
+        text, owner = np.searchsorted(cuts, at, side="right") - 1, block.owners[seeds]
+        cell = (at - cuts[text] - block.places[seeds]) // (block.lengths[owner] // 4 + 4) + PASSAGE
+        cells = int(cell.max(initial=0)) + 1
+        pairs, cell = np.divmod(np.unique((text * len(block.words) + owner) * cells + cell), cells)
+        text, owner = np.divmod(pairs, len(block.words))
+        order = np.argsort(block.lengths[owner], kind="stable")
+        text, owner, cell = text[order], owner[order], cell[order] - PASSAGE
+        slack = block.lengths[owner] // 4 + 4
         begin = np.maximum(offsets[text] + (cell - 1) * slack, offsets[text])
-        end = np.minimum(offsets[text] + (cell + 2) * slack + lengths[owner], offsets[text + 1])
-        best = align([block.words[o] for o in owner], [words[a:b] for a, b in zip(begin, end)]) / lengths[owner]
-        for t, o, value in zip(text[best >= least], owner[best >= least], best[best >= least]):
-            found[t, o] = max(found.get((t, o), 0.0), value)
+        end = np.minimum(offsets[text] + (cell + 2) * slack + block.lengths[owner], offsets[text + 1])
+        shared = np.zeros(len(text), np.int64)
+        for low in range(0, len(text), 4096):
+            part = slice(low, low + 4096)
+            place = begin[part, None] + np.arange((end[part] - begin[part]).max())
+            known = marks[owner[part, None], short[np.minimum(place, len(words) - 1)]]
+            shared[part] = (known & (place < end[part, None])).sum(1)
+        likely = np.flatnonzero(shared >= least * block.lengths[owner])
+        for low in range(0, len(likely), 512):
+            part = likely[low:low + 512]
+            best = align([block.words[o] for o in owner[part]],
+                         [words[a:b] for a, b in zip(begin[part], end[part])]) / block.lengths[owner[part]]
+            for t, o, value in zip(text[part][best >= least], owner[part][best >= least], best[best >= least]):
+                found[t, o] = max(found.get((t, o), 0.0), value)
     return [(int(t), int(o), float(value)) for (t, o), value in found.items()]
 
 
@@ -179,11 +162,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> D
 
     def matches(block: Passages) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = block.seen()
+            table, marks = block.seen(), block.marks()
             for batch in batches:
                 texts = batch["text"].to_pylist()
                 for part in batches_of(texts):
-                    pairs = search(block, table, texts[part], least)
+                    pairs = search(block, table, marks, texts[part], least)
                     yield pa.RecordBatch.from_arrays([
                         batch["doc_id"].take(pa.array([part.start + t for t, _, _ in pairs], pa.int64())),
                         pa.array([block.items[o] for _, o, _ in pairs], pa.int64()),
@@ -191,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> D
         return run
 
     for block in blocks_of(benchmark):
-        one = docs.select("doc_id", "text").mapInArrow(matches(rarest(block, docs)), schema)
+        one = docs.select("doc_id", "text").mapInArrow(matches(block), schema)
         found = one if found is None else found.unionByName(one)
     if found is None:
         return docs.sparkSession.createDataFrame([], schema)
@@ -202,17 +185,16 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> D
     """``docs`` without the documents that hold a test item; all columns are kept."""
     def clean(block: Passages) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = block.seen()
+            table, marks = block.seen(), block.marks()
             for batch in batches:
                 texts, keep = batch["text"].to_pylist(), np.ones(batch.num_rows, bool)
                 for part in batches_of(texts):
-                    keep[[part.start + t for t, _, _ in search(block, table, texts[part], least)]] = False
+                    keep[[part.start + t for t, _, _ in search(block, table, marks, texts[part], least)]] = False
                 yield batch.filter(pa.array(keep))
         return run
 
-    whole = docs
     for block in blocks_of(benchmark):
-        docs = docs.mapInArrow(clean(rarest(block, whole)), docs.schema)
+        docs = docs.mapInArrow(clean(block), docs.schema)
     return docs
 
 

@@ -72,6 +72,16 @@ def test_leaks_are_found_although_edited(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_every_few_words_changed(spark):
+    items = [(step * 100 + i, prose(900 + step * 100 + i, 20 + i)) for step in (5, 6, 7, 8) for i in range(20)]
+    changed = lambda text, step: " ".join(f"new{k}" if k % step == step - 1 else w for k, w in enumerate(text.split()))
+    docs = documents(spark, [(i, f"{prose(i)} {changed(text, i // 100)} {prose(i + 50)}") for i, text in items])
+    # Short parts of the items in other texts make the seeds that survive the changes common.
+    parts = [(-1, " ".join(text.split()[k:k + 4])) for i, text in items for k in range(0, 40, i // 100)]
+    found = decontamination.find_leaks(docs.union(documents(spark, parts * 3)), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.where("doc_id >= 0").collect()}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_counts_follow_edits(spark):
     path, rng = token_counts.tokenizer_path(token_counts.BYTE_BPE), random.Random(2)
