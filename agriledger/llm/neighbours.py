@@ -59,8 +59,9 @@ class Tiles:
         about = self.distances(rounded, scale)
         doubt = (self.error[:, None] + error) * (1 + 1e-6) + 1e-6 * about
         worst = np.array([-heap[0][0] if len(heap) == self.nearest else np.inf for heap in self.heaps])
-        if about.shape[1] > self.nearest:  # one more than wanted, as the query itself may be among them
-            worst = np.minimum(worst, np.partition(about + doubt, self.nearest, axis=1)[:, self.nearest])
+        about[self.ids[:, None] == ids] = np.inf  # rows of the query itself, however many, take no place
+        if about.shape[1] >= self.nearest:
+            worst = np.minimum(worst, np.partition(about + doubt, self.nearest - 1, axis=1)[:, self.nearest - 1])
         query, vector = np.nonzero(about - doubt <= worst[:, None])
         for low in range(0, len(query), 1 << 14):
             q, v = query[low:low + (1 << 14)], vector[low:low + (1 << 14)]

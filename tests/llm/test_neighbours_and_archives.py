@@ -26,6 +26,18 @@ def test_neighbours_match_all_distances(spark, monkeypatch):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_query_rows_take_no_places():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 16))
+    ids, x = np.concatenate([np.arange(300), np.zeros(20, int)]), np.concatenate([x, np.repeat(x[:1], 20, 0)])
+    order = rng.permutation(320)
+    tiles = neighbours.Tiles(np.array([0]), x[:1], 10)
+    for part in np.split(order, 4):
+        tiles.add(ids[part], x[part])
+    distance = np.sqrt(((x[1:300] - x[0]) ** 2).sum(1))
+    assert sorted(tiles.result()["vec_id"].to_pylist()) == sorted((np.argsort(distance)[:10] + 1).tolist())
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long = random.Random(1).choice("ab") * 300
     pages = spark.createDataFrame(
