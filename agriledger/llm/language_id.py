@@ -240,8 +240,11 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
 def keep_known_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """``docs`` without those whose language is undetermined (no text or no letters).
 
-    All columns are kept; where ``lang`` is null, it becomes the language found.
+    All columns are kept; where ``lang`` is null, it becomes the language found. Without a
+    model, as no languages were known to learn from, every text with letters stays as it is.
     """
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
     known = rows.mapInArrow(predict(model), schema).where(F.col("lang_pred") != UNDETERMINED)

@@ -1,3 +1,4 @@
+import corpus_pipeline
 import numpy as np
 
 from agriledger.llm import language_id as li
@@ -51,3 +52,10 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == 5
     assert li.train(docs.limit(0)) is None
     assert {r["lang_pred"] for r in li.identify(docs, None).collect()} == {"und"}
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = documents(spark, [*ODD, (20, "123 é")], None)
+    kept = corpus_pipeline.languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["lang"]) for r in kept.collect()) == [(0, None), (4, None), (4, None), (4, None), (9, None), (20, None)]
