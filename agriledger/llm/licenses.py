@@ -1,7 +1,8 @@
 """Licence notices in documents, found by ordered signature rules.
 
 A text is reduced to its words; signatures are regular expressions over words, several for
-every known licence. Keywords decide which licences' rules run at all. Where detections
+every known licence's name, and one for the opening clause of each licence text that does not
+name itself. Keywords decide which licences' rules run at all. Where detections
 overlap, one that lies inside another of the same or higher priority is suppressed, so that
 "Apache License, Version 2.0" is not also reported as some Apache licence.
 """
@@ -70,6 +71,30 @@ SIGNATURES = [
     ("licen[cs]e (?:type |name |is )?(?:the )?", "", 1, 0.7),
     ("", " licen[cs]e", 1, 0.8),
 ]
+#: Opening clauses of licence texts that need not name the licence: label, words that always
+#: occur, and the whole clause.
+CLAUSES = [
+    ("mit", "to any person obtaining a copy of this software and associated documentation files",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd", "in source and binary forms", "redistribution and use (?:of this software )?in source and binary forms with or without modification"),
+    ("isc", "with or without fee is hereby granted provided that",
+     "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "with or without fee is hereby granted the software is provided",
+     "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("hpnd", "this software and its documentation for any purpose",
+     "permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation for any purpose (?:and without fee )?is hereby granted"),
+    ("postgresql", "without fee and without a written agreement is hereby granted",
+     "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "arising from the use of this software permission is granted to anyone to use this software",
+     "arising from the use of this software permission is granted to anyone to use this software for any purpose"),
+    ("bsl", "any person or organization obtaining a copy of the software and accompanying documentation",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl", "any person obtaining a copy of the font software",
+     "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("unlicense", "free and unencumbered software released into the public domain",
+     "this is free and unencumbered software released into the public domain"),
+    ("cc0", "waived all copyright and related or neighboring rights", "has waived all copyright and related or neighboring rights"),
+]
 #: A detection that names the version is surer by this much in priority.
 VERSIONED = 4
 
@@ -88,7 +113,7 @@ class Rule(NamedTuple):
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """The signatures of every licence, name and version, highest priority first."""
-    out = []
+    out = [Rule(label, f" {words} ".encode(), re.compile(f" {clause}(?= )".encode()), 3, 0.95) for label, words, clause in CLAUSES]
     for label, (names, versions) in LICENSES.items():
         for name in names:
             for before, after, priority, score in SIGNATURES:
@@ -135,11 +160,9 @@ def scan(text: str | None) -> tuple[int, list[tuple[str, int]], list[tuple[int,
     plain = (text or "").encode("utf-8", "surrogatepass").translate(WORDS)
     inside = np.frombuffer(b" " + plain, np.uint8) != 32
     count = int(np.count_nonzero(inside[1:] & ~inside[:-1]))
-    if b"licen" not in plain:  # every phrase and signature has it
-        return count, [], []
     words = b" " + b" ".join(plain.split()) + b" "
     at = lambda place: words.count(b" ", 0, place)
-    base = [(label, at(m.start())) for phrase, label in PHRASES.items()
+    base = [(label, at(m.start())) for phrase, label in PHRASES.items() if b"license" in words
             for m in re.finditer(f" {phrase}(?= )".encode(), words)]
     found = [(at(m.start()), at(m.end()), rule.priority, rule.label, rule.score)
              for keyword, known in by_keyword().items() if keyword in words

@@ -21,6 +21,22 @@ def test_licence_phrases_and_suppression():
     assert len(licenses.rules()) > 300
 
 
+def test_notices_and_texts_without_the_word_licence():
+    labels = lambda text: [label for *_, label, _ in licenses.scan(text)[2]]
+    assert labels("It is released under the MPL 2.0.") == ["mpl-2.0"]
+    assert labels("distributed under the GPL") == ["gpl"]
+    assert labels("Slides are available under CC BY 4.0") == ["cc-by-4.0"]
+    assert labels("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted") == ["bsd"]
+    assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                  "associated documentation files (the \"Software\")") == ["mit"]
+    assert labels("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice") == ["isc"]
+    assert labels("Permission to use, copy, modify, distribute, and sell this software and its documentation for any "
+                  "purpose is hereby granted without fee") == ["hpnd"]
+    assert all(words in clause for _, words, clause in licenses.CLAUSES)
+    assert labels("They met under the bridge, in source and binary forms.") == []
+
+
 def test_licences_of_odd_rows(spark):
     rows = licenses.scan_licenses(documents(spark, ODD).selectExpr("*", "1 as n_words")).collect()
     assert len(rows) == len(ODD) and {r["n_words"] for r in rows if r["doc_id"] in (1, 2, 3)} == {0}
