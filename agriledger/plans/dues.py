@@ -31,8 +31,9 @@ RECEIVABLE, PAYABLE = "receivable", "payable"
 # Days past due: not yet due, then 1-30, 31-60, 61-90 and over 90 days.
 BUCKETS = [(0, "not_due"), (30, "1-30"), (60, "31-60"), (90, "61-90")]
 OVER_90 = "90+"
-# Rows dated after the last day of business, by mistake, are less than this share.
-STRAY_SHARE = 0.005
+# Days of business have at least this share of the rows of an average day in the year up to
+# them, and that year at least this share of the rows of the busiest one.
+DAY_SHARE, YEAR_SHARE = 0.5, 0.05
 
 SIDES = [
     (RECEIVABLE, SALE_LINES, "due_receivable_date"),
@@ -82,17 +83,17 @@ def aging(lines: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def latest_date(spark: SparkSession, source: TableSource | str) -> _dt.date:
-    """The last day of business over the four sources: the latest day with at least
-    ``STRAY_SHARE`` of all rows on it or after it, so stray future dates do not count."""
+    """The last day of business over the four sources. Stray future dates do not count: they
+    have few rows beside the days of the year before, or stand in a year of few rows. How far
+    the history goes back does not matter."""
     dates = union_all([scan_table(spark, source, m.table, ["transaction_date"]) for _, m, _ in SIDES])
+    year = Window.orderBy(F.unix_date("day")).rangeBetween(-364, 0)
     days = (dates.where(F.col("transaction_date").isNotNull()).groupBy(F.to_date("transaction_date").alias("day"))
-            .agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("day")).collect())
-    whole, later = sum(r["rows"] for r in days), 0
-    for row in days:
-        later += row["rows"]
-        if later >= STRAY_SHARE * whole:
-            return row["day"]
-    return _dt.date.today()
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("day", "rows", F.sum("rows").over(year).alias("year_rows"), F.count("rows").over(year).alias("year_days")).collect())
+    busiest = max((r["year_rows"] for r in days), default=0)
+    return max((r["day"] for r in days if r["rows"] * r["year_days"] >= DAY_SHARE * r["year_rows"]
+                and r["year_rows"] >= YEAR_SHARE * busiest), default=_dt.date.today())
 
 
 def dues_aging(spark: SparkSession, source: TableSource | str, side: str,

@@ -10,10 +10,12 @@ machine_purchase_txn_lines AS (
 ),
 as_of AS (
     SELECT max(d) AS d FROM (
-        SELECT d, sum(n) OVER (ORDER BY d DESC) AS later, sum(n) OVER () AS whole FROM (
+        SELECT d, n, year_rows, year_days, max(year_rows) OVER () AS busiest FROM (
+        SELECT d, n, sum(n) OVER year AS year_rows, count(*) OVER year AS year_days FROM (
             SELECT CAST(transaction_date AS DATE) AS d, count(*) AS n FROM (SELECT transaction_date FROM sale_txn UNION ALL SELECT transaction_date FROM machine_rent_txn UNION ALL SELECT transaction_date FROM purchase_txn UNION ALL SELECT transaction_date FROM machine_purchase_txn)
-            WHERE transaction_date IS NOT NULL GROUP BY 1))
-    WHERE later >= 0.005 * whole
+            WHERE transaction_date IS NOT NULL GROUP BY 1)
+        WINDOW year AS (ORDER BY d RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW)))
+    WHERE n * year_days >= 0.5 * year_rows AND year_rows >= 0.05 * busiest
 ),
 open_lines AS (
     SELECT country_name, parent_name, user_id, due_date, due_amount, currency_exchange_rate FROM purchase_txn_lines

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from agriledger.plans import dues
 from agriledger.sources.tables import FrameSource
 from tests.conftest import rows_of
@@ -33,3 +35,13 @@ def test_settled_in_later_revision_is_not_open_and_buckets(spark):
            dues.receivables_aging(spark, sources(spark, rows), dt.date(2022, 3, 1)).collect()}
     assert got == {"1-30": (1, 5.0), "not_due": (1, 10.0), "90+": (1, 15.0)}
     assert dues.payables_aging(spark, sources(spark, rows), dt.date(2022, 3, 1)).count() == 0
+
+
+@pytest.mark.parametrize("days", [20, 400, 3650])
+def test_last_day_of_business_whatever_the_history(spark, days):
+    later = "VALUES (date'2023-07-04'), (date'2031-08-22'), (date'2031-08-22'), (date'2033-01-01')"
+    dates = spark.sql(f"SELECT timestamp(day) AS transaction_date FROM (SELECT date_sub(date'2023-06-30', int(id % {days})) AS day "
+                      f"FROM range({100 * days}) UNION ALL {later})")
+    none = dates.limit(0)
+    source = FrameSource({"sale_txn": dates, "machine_rent_txn": none, "purchase_txn": none, "machine_purchase_txn": none})
+    assert dues.latest_date(spark, source) == dt.date(2023, 6, 30)
