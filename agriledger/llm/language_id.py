@@ -209,15 +209,16 @@ def predict(model: Model | None) -> Callable:
 def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> Model | None:
     """Fit a model on a bounded sample of ``labelled`` (text, lang).
 
-    Of each language, ``texts`` texts are taken by the order of their hashes, and from each
-    a stretch of ``chars`` characters. Rows lacking text or language do not count.
+    Of each language, ``texts`` different texts are taken by the order of their hashes, and
+    from each a stretch of ``chars`` characters. Rows lacking text or language do not count.
     """
     key = F.xxhash64("text")
     begin = F.pmod(key, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    sample = (labelled.where("text is not null and lang is not null")
-              .select("lang", key.alias("key"), F.substring("text", begin.cast("int"), F.lit(chars)).alias("text"))
-              .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
-              .where(F.col("turn") <= texts).orderBy("lang", "turn").collect())
+    rows = labelled.where("text is not null and lang is not null").withColumn("key", key)
+    chosen = (rows.select("lang", "key").distinct()
+              .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("turn") <= texts))
+    sample = (rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "turn")
+              .agg(F.min(F.substring("text", begin.cast("int"), F.lit(chars))).alias("text")).orderBy("lang", "turn").collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

@@ -59,3 +59,9 @@ def test_texts_stay_where_no_language_is_known(spark):
     kept = corpus_pipeline.languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["lang"]) for r in kept.collect()) == [(0, None), (4, None), (4, None), (4, None), (9, None), (20, None)]
+
+
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(li, "fit", lambda texts, languages: sorted(texts))
+    texts = [prose(i, 20) for i in range(4)]
+    assert li.train(documents(spark, texts * 5), texts=4) == sorted(texts)
