@@ -95,10 +95,11 @@ def well_formed(text: str) -> list[tuple[int, int, str]]:
 
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """Spans that generators propose: start, end and the generator's number."""
-    low = "(at)" in text or "[at]" in text or " at " in text or "@" in text
+    low = text.lower()
+    at = any(sign in low for sign in ("@", " at ", "at)", "at]"))  # every address has one of them
     digit = ANY_DIGIT.search(text) is not None
     return [(m.start(), m.end(), g) for g, (kind, pattern) in enumerate(GENERATORS)
-            if (low and (digit or "dot" in text or "@" in text) if kind == "email" else digit) for m in pattern.finditer(text)]
+            if (at if kind == "email" else digit) for m in pattern.finditer(text)]
 
 
 def describe(text: str, start: int, end: int, generator: int) -> list[float]:

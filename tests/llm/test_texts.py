@@ -60,6 +60,11 @@ def test_well_formed_spans_match_plain_patterns():
         assert sorted(personal_data.well_formed(text)) == plain_spans(text)
 
 
+def test_disguised_addresses_are_proposed():
+    for text in ["JANE (AT) SITE (DOT) COM", "jane [at] site.org", "Jane At Site Dot Com", "jane(at]site.org"]:  # made up
+        assert (0, len(text), 0) in personal_data.proposals(text)
+
+
 def test_added_spans_on_held_out_examples():
     model, limits = personal_data.judge()
     hits = {True: [], False: []}
