@@ -18,6 +18,16 @@ def stage(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Hand rows to Python in batches of at most ``size`` bytes, or fewer where the session says so.
+
+    A worker holds a batch several times over: as it came, as strings and as what is made of it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name).rstrip("b")) > size:
+        spark.conf.set(name, size)
+
+
 def components(spark: SparkSession, links: DataFrame, name: str = "components") -> DataFrame:
     """The component of every linked node: ``node`` and ``root``, its smallest member.
 
