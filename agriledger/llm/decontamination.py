@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agriledger.llm.components import small_batches
 from agriledger.llm.words import batches_of, hash_words, shingles
 
 #: Words of a seed.
@@ -158,6 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> D
     it is long), from ``least`` to 1. A pair has one row, however often it occurs. Null and
     empty texts match nothing; an empty benchmark gives an empty result.
     """
+    small_batches(docs.sparkSession)
     schema, found = "doc_id long, item_id long, score double", None
 
     def matches(block: Passages) -> Callable:
@@ -193,6 +195,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> D
                 yield batch.filter(pa.array(keep))
         return run
 
+    small_batches(docs.sparkSession)
     for block in blocks_of(benchmark):
         docs = docs.mapInArrow(clean(block), docs.schema)
     return docs

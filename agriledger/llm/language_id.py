@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from agriledger.llm.components import small_batches
 from agriledger.llm.words import batches_of, blocks, code_points, mix, word_characters, word_spans
 
 UNDETERMINED = "und"
@@ -234,6 +235,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     found. Null texts and texts without letters are ``und`` with score 0, and so is every
     text where there was nothing to learn from. Repeated rows each get the same answer.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
         predict(model), "doc_id long, held_out boolean, lang_pred string, score double")
 
@@ -246,6 +248,7 @@ def keep_known_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
     known = rows.mapInArrow(predict(model), schema).where(F.col("lang_pred") != UNDETERMINED)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from agriledger.llm.components import stage
+from agriledger.llm.components import small_batches, stage
 from agriledger.llm.numbering import number_rows
 from agriledger.llm.tokens import WORD_BPE, encoder, tokenizer_path
 from agriledger.llm.words import batches_of
@@ -59,6 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int
     unsigned 32-bit integers). Every document ends with the id ``end``; a null or empty text
     has that one only.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         tokenise(tokenizer, window, end), "doc_id long, start long, length long, doc_tokens long, ids binary")
 

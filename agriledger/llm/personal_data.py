@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriledger.llm.boosting import BoostedTrees, fit_trees
+from agriledger.llm.components import small_batches
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ["email", "ip", "card", "phone", "secret", "id"]
@@ -244,6 +245,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     well-formed ones) and ``score``. Null texts count as empty; repeated rows each get the
     same answer.
     """
+    small_batches(docs.sparkSession)
     span = "struct<kind string, start long, end long, base boolean, score double>"
     return docs.select("doc_id", "text").mapInArrow(mark(*judge(), False), f"doc_id long, new array<{span}>").withColumnRenamed("new", "spans")
 
@@ -251,6 +253,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; ``n_chars``, where
     there is such a column, follows the new text. Nothing else changes."""
+    small_batches(docs.sparkSession)
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("row"), "text")
     done = rows.mapInArrow(mark(*judge(), True), f"row {rows.schema['row'].dataType.simpleString()}, new string")
