@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agriledger.llm.components import small_batches
+
 #: Phrases that always count, wherever their words stand one after another.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -71,6 +73,8 @@ SIGNATURES = [
     ("licen[cs]e (?:type |name |is )?(?:the )?", "", 1, 0.7),
     ("", " licen[cs]e", 1, 0.8),
 ]
+#: Names that are ordinary words as well: only "licence" or a version makes them a licence's.
+ORDINARY = {"artistic", "boost", "open software", "academic free", "open font", "open database", "educational community"}
 #: Opening clauses of licence texts that need not name the licence: label, words that always
 #: occur, and the whole clause.
 CLAUSES = [
@@ -115,9 +119,16 @@ def rules() -> list[Rule]:
     """The signatures of every licence, name and version, highest priority first."""
     out = [Rule(label, f" {words} ".encode(), re.compile(f" {clause}(?= )".encode()), 3, 0.95) for label, words, clause in CLAUSES]
     for label, (names, versions) in LICENSES.items():
+        # An abbreviation with its version, as in GPLv3, names a licence without any words around it.
+        for name, version in ((n, v) for n in names if " " not in n and n not in ORDINARY for v in versions if "." in v):
+            written = f"{name}v{version[0]}"
+            more = re.sub(r"^ 0$", "(?: 0)?", version[1:].replace(".", " ")) + "(?: only| or later)?(?: licen[cs]e)?"
+            out += [Rule(f"{label}-{version.replace(' ', '-')}", f" {written} ".encode(), re.compile(f" {before}{written}{more}(?= )".encode()),
+                         priority + VERSIONED, score) for before, priority, score in [(SIGNATURES[1][0], 2, 0.95), ("", 1, 0.8)]]
         for name in names:
             for before, after, priority, score in SIGNATURES:
                 for version in [None, *versions]:
+                    follows = " licen[cs]e" if name in ORDINARY and not version and priority < 3 else after
                     words, mark, tag = name, "", label
                     if version:
                         number = version.replace(".", " ")
@@ -125,7 +136,7 @@ def rules() -> list[Rule]:
                         tag, priority_, score_ = f"{label}-{version.replace(' ', '-')}", priority + VERSIONED, score
                     else:
                         priority_, score_ = priority, score * 0.9
-                    text = f" {before}{words}{after}{mark}(?= )"
+                    text = f" {before}{words}{follows}{mark}(?= )"
                     out.append(Rule(tag, f" {name} ".encode(), re.compile(text.encode()), priority_, score_))
     return sorted(out, key=lambda r: -r.priority)
 
@@ -161,13 +172,18 @@ def scan(text: str | None) -> tuple[int, list[tuple[str, int]], list[tuple[int,
     inside = np.frombuffer(b" " + plain, np.uint8) != 32
     count = int(np.count_nonzero(inside[1:] & ~inside[:-1]))
     words = b" " + b" ".join(plain.split()) + b" "
-    at = lambda place: words.count(b" ", 0, place)
-    base = [(label, at(m.start())) for phrase, label in PHRASES.items() if b"license" in words
+    base = [(m.start(), label) for phrase, label in PHRASES.items() if b"license" in words
             for m in re.finditer(f" {phrase}(?= )".encode(), words)]
-    found = [(at(m.start()), at(m.end()), rule.priority, rule.label, rule.score)
-             for keyword, known in by_keyword().items() if keyword in words
+    found = [(m.start(), m.end(), rule) for keyword, known in by_keyword().items() if keyword in words
              for rule in known for m in rule.pattern.finditer(words)]
-    return count, sorted(base, key=lambda b: (b[1], b[0])), resolve(found)
+    if not base and not found:
+        return count, [], []
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+    at = lambda places: np.searchsorted(spaces, np.array(places, np.int64)).tolist()
+    phrases = sorted(zip(at([p for p, _ in base]), (label for _, label in base)))
+    return count, [(label, word) for word, label in phrases], resolve(
+        [(a, b, rule.priority, rule.label, rule.score)
+         for a, b, (*_, rule) in zip(at([a for a, *_ in found]), at([b for _, b, _ in found]), found)])
 
 
 BASE = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
@@ -192,8 +208,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (label, word) and ``detections`` (label,
     first, end, score), places counted in words. Null texts count as empty and have none;
-    repeated rows each get the same answer.
+    repeated rows each get the same answer. An empty table gives none.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         scan_batches, "doc_id long, n_words long, phrases array<struct<label string, word long>>, "
         "detections array<struct<label string, first long, end long, score double>>")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -37,6 +38,23 @@ def test_notices_and_texts_without_the_word_licence():
     assert labels("They met under the bridge, in source and binary forms.") == []
 
 
+def test_versions_written_together_and_ordinary_words():
+    labels = lambda text: [label for *_, label, _ in licenses.scan(text)[2]]
+    assert labels("It is licensed under GPLv3.") == ["gpl-3.0"]
+    assert labels("GPLv2 or later") == ["gpl-2.0"]
+    assert labels("under the terms of LGPLv2.1+") == ["lgpl-2.1"]
+    assert labels("released under artistic control, provided under boost pressure") == []
+    assert labels("released under the Artistic License; distributed under Boost 1.0") == ["artistic", "bsl-1.0"]
+
+
+def test_licences_in_a_very_long_text():
+    text = "Some code is under the MIT license, other code under GPLv3. " * 100_000
+    started = time.monotonic()
+    count, base, found = licenses.scan(text)
+    assert (count, len(base), base[-1], len(found)) == (1_100_000, 100_000, ("mit", 1_099_994), 200_000)
+    assert time.monotonic() - started < 30
+
+
 def test_licences_of_odd_rows(spark):
     rows = licenses.scan_licenses(documents(spark, ODD).selectExpr("*", "1 as n_words")).collect()
     assert len(rows) == len(ODD) and {r["n_words"] for r in rows if r["doc_id"] in (1, 2, 3)} == {0}
