@@ -45,9 +45,10 @@ class Encoder:
         """A word whose ids are known sooner, and the mark that was taken off its end.
 
         The tokenizer parts marks from letters and lower-cases every letter by itself, which
-        is the same as for whole words but for a capital sigma.
+        is the same as for whole words but for a capital sigma, and for a letter that becomes
+        two characters: a mark may then belong to the second.
         """
-        mark = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else ""
+        mark = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2:-1].lower().isalpha() else ""
         stem = word[:-1] if mark else word
         return (stem.lower() if stem.isalpha() and "\u03a3" not in stem else stem), mark
 

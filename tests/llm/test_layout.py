@@ -66,6 +66,14 @@ def test_plan_uses_up_the_histogram():
     assert packing.plan(np.zeros(32, int)) == []
 
 
+@needs_tokenizers
+def test_encoder_matches_the_tokenizer_on_random_texts():
+    encoder, rng = Encoder(tokenizer_path(WORD_BPE)), random.Random(4)
+    texts = ["".join(rng.choice("aZİıßΣσé̇ .,,.'-3\n漢") for _ in range(rng.randint(1, 12))) for _ in range(20_000)]
+    ids = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(found, "<u4").tolist() for found in encoder.encode(texts)] == ids
+
+
 @needs_tokenizers
 def test_encoder_matches_the_tokenizer():
     encoder = Encoder(tokenizer_path(WORD_BPE))
