@@ -31,6 +31,8 @@ RECALL = 0.998
 MOST_HASHES = 96
 #: Texts a block holds on average; two blocks are compared in one piece of work.
 BLOCK_TEXTS = 512
+#: N-grams a block holds on average; long texts make blocks of fewer texts.
+BLOCK_GRAMS = 1 << 18
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -61,7 +63,7 @@ def band_hashes(grams: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -
 
 
 def sign(bands: int, rows: int, n: int) -> Callable:
-    """Per text with words: ``words_key`` (equal for equal words in order) and band hashes."""
+    """Per text with words: ``words_key`` (equal for equal words in order), number of n-grams and band hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -76,9 +78,9 @@ def sign(bands: int, rows: int, n: int) -> Callable:
                 key = mix(np.add.reduceat(mix(words + mix(place.astype(np.uint64))), offsets[full])).view(np.int64)
                 kept = batch.select(["doc_id", "text_key"]).take(pa.array(full + part.start))
                 yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(key), pa.ListArray.from_arrays(
+                    [*kept.columns, pa.array(key), pa.array(np.diff(np.append(ends[full], ends[-1]))), pa.ListArray.from_arrays(
                         pa.array(np.arange(len(full) + 1) * bands, pa.int32()), pa.array(hashed.ravel()))],
-                    ["doc_id", "text_key", "words_key", "bands"])
+                    ["doc_id", "text_key", "words_key", "grams", "bands"])
     return run
 
 
@@ -164,19 +166,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     bands, rows = choose_bands(similarity, recall)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = stage(spark, docs.mapInArrow(
-        sign(bands, rows, words), "doc_id long, text_key long, words_key long, bands array<long>"), "near-duplicates")
+        sign(bands, rows, words), "doc_id long, text_key long, words_key long, grams long, bands array<long>"), "near-duplicates")
     first = F.struct("doc_id", "text_key")
     texts = stage(spark, signed.groupBy("words_key").agg(
-        F.min(first).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "near-duplicates")
+        F.min(first).alias("first"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands")), "near-duplicates")
 
     # A bucket holds the texts that agree in a band. Buckets with the same members are one;
     # a pair is counted in the first band that it agrees in.
-    members = texts.select("words_key", F.posexplode("bands").alias("band", "bucket"))
+    members = texts.select("words_key", "grams", F.posexplode("bands").alias("band", "bucket"))
     held = F.xxhash64("words_key")
     buckets = (members.groupBy("band", "bucket")
-               .agg(F.count("*").alias("texts"), F.bit_xor(held).alias("x"), F.bit_xor(F.xxhash64(held)).alias("y"))
-               .where("texts > 1").groupBy("texts", "x", "y").agg(F.min(F.struct("band", "bucket")).alias("b"))
-               .select("b.*", F.ceil(F.col("texts") / BLOCK_TEXTS).alias("blocks")))
+               .agg(F.count("*").alias("texts"), F.sum("grams").alias("grams"), F.bit_xor(held).alias("x"), F.bit_xor(F.xxhash64(held)).alias("y"))
+               .where("texts > 1").groupBy("texts", "grams", "x", "y").agg(F.min(F.struct("band", "bucket")).alias("b"))
+               .select("b.*", F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("grams") / BLOCK_GRAMS)).alias("blocks")))
     block = F.pmod(held, F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     wanted = (members.join(buckets, ["band", "bucket"])
