@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -188,10 +189,13 @@ def label_words(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.n
 
 
 def predict(model: Model | None) -> Callable:
-    """Per document its language and that language's share of its words."""
+    """Per document its language and that language's share of its words.
+
+    The text is in ``text``, or else in the field of that name in ``row``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
+            texts = (batch["text"] if "text" in batch.schema.names else pc.struct_field(batch["row"], "text")).to_pylist()
             names, shares = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for part in batches_of(texts) if model else ():
                 found, offsets = label_words(model, texts[part])
@@ -216,8 +220,10 @@ def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CH
     key = F.xxhash64("text")
     begin = F.pmod(key, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     rows = labelled.where("text is not null and lang is not null").withColumn("key", key)
-    chosen = (rows.select("lang", "key").distinct()
-              .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("turn") <= texts))
+    chosen = rows.select("lang", "key").distinct().withColumn("part", F.pmod("key", F.lit(64)))
+    for among in (["lang", "part"], ["lang"]):  # most rows drop out before all of a language's meet
+        chosen = chosen.withColumn("turn", F.row_number().over(Window.partitionBy(*among).orderBy("key"))).where(F.col("turn") <= texts)
+    chosen = chosen.drop("part")
     sample = (rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "turn")
               .agg(F.min(F.substring("text", begin.cast("int"), F.lit(chars))).alias("text")).orderBy("lang", "turn").collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
@@ -249,7 +255,7 @@ def keep_known_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     small_batches(docs.sparkSession)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
     known = rows.mapInArrow(predict(model), schema).where(F.col("lang_pred") != UNDETERMINED)
     return known.select(*(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`").alias(c)
