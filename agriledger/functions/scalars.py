@@ -19,6 +19,8 @@ AGRI_INPUTS_TYPE = "Agri Inputs Selling"
 ROBI, KHARIF_1, KHARIF_2 = "Robi", "Kharif I", "Kharif II"
 
 USD_LIMIT = 10000.0
+#: Units that exact sums are split by.
+SUM_STEP = float(1 << 20)
 
 
 def _col(c: Column | str) -> Column:
@@ -164,9 +166,14 @@ def exceeds(c: Column | str, limit: float = 3.0) -> Column:
 def scaled_sum(c: Column | str, digits: int = 4) -> Column:
     """Exact sum of values already rounded to ``digits`` decimals, 0 when all are null.
 
-    Each value is summed as an integer count of 10^-digits units, so the result
-    does not depend on the order Spark adds partial sums in.
+    Each value is a whole number of 10^-digits units, and is split into a multiple of
+    ``SUM_STEP`` units and the rest. Both parts are summed exactly, so the result does not
+    depend on the order Spark adds partial sums in, and neither part can overflow: the rests
+    are small, and the multiples are added as doubles. Only where a sum passes 9e17 are its
+    last digits rounded.
     """
     scale = float(10 ** digits)
-    units = F.sum(F.rint(_col(c) * F.lit(scale)).cast("long"))
-    return F.coalesce(units.cast("double") / F.lit(scale), F.lit(0.0))
+    units = F.rint(_col(c) * F.lit(scale))
+    multiple = F.rint(units / F.lit(SUM_STEP))
+    rest = F.when(F.abs(units) < float("inf"), units - multiple * F.lit(SUM_STEP)).cast("long")
+    return F.coalesce((F.sum(multiple) * F.lit(SUM_STEP) + F.coalesce(F.sum(rest), F.lit(0))) / F.lit(scale), F.lit(0.0))
