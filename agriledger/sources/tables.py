@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agriledger.schemas import SOURCE_COLUMNS
+from agriledger.schemas import SOURCE_COLUMNS, TRANSACTION_TABLES
 
 
 class MissingColumnsError(ValueError):
@@ -54,21 +54,44 @@ class CatalogDatabase(TableSource):
 
 @dataclass(frozen=True)
 class JdbcDatabase(TableSource):
-    """A JDBC database. ``partitioning`` maps a table to the options of a parallel read
-    (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``), so a big
-    table is read by many tasks rather than one connection."""
+    """A JDBC database, read through ``connections`` at once.
+
+    The transaction tables are cut by ranges of ``transaction_id``, whose smallest and largest
+    values the database is asked for first. ``partitioning`` maps a table to another column, or
+    to all options of a parallel read (``partitionColumn``, ``lowerBound``, ``upperBound``,
+    ``numPartitions``); with None its table is read through one connection."""
 
     url: str
     properties: dict = field(default_factory=dict)
     prefix: str = ""
     partitioning: dict = field(default_factory=dict)
+    connections: int = 16
+
+    def read(self, spark: SparkSession, **options: object) -> DataFrame:
+        return spark.read.format("jdbc").options(url=self.url, **{**self.properties, **options}).load()
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.read.format("jdbc").option("url", self.url)
-        reader = reader.option("dbtable", f"{self.prefix}{table}")
-        for key, value in {**self.properties, **self.partitioning.get(table, {})}.items():
-            reader = reader.option(key, value)
-        return reader.load()
+        name = f"{self.prefix}{table}"
+        ways = self.partitioning.get(table, "transaction_id" if table in TRANSACTION_TABLES else None)
+        if isinstance(ways, str):
+            bounds = self.read(spark, query=f"SELECT MIN({ways}) AS low, MAX({ways}) AS high FROM {name}")
+            ways = range_options(bounds, ways, self.connections)
+        return self.read(spark, dbtable=name, **(ways or {}))
+
+
+def range_options(bounds: DataFrame, column: str, partitions: int) -> dict[str, str]:
+    """Options that let JDBC read ``column`` in up to ``partitions`` ranges of equal width.
+
+    ``bounds`` has one row with its ``low`` and ``high`` value: whole numbers, dates or
+    timestamps. Rows outside the bounds, or without a value, are read too, by the ranges at
+    the ends. Where there are no two different values, there is nothing to cut.
+    """
+    low, high = bounds.select("low", "high").first()
+    if low is None or low == high:
+        return {}
+    width = high - low
+    steps = int(width) if not isinstance(width, _dt.timedelta) else width.days if type(low) is _dt.date else int(width.total_seconds())
+    return {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(max(1, min(partitions, steps + 1)))}
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from agriledger.sources.sinks import write_append, write_csv, write_partitions, write_replace
-from agriledger.sources.tables import (FrameSource, MissingColumnsError, conform, read_access_list,
+from agriledger.sources.sinks import write_append, write_csv, write_partitions, write_replace, write_replace_partitioned
+from agriledger.sources.tables import (FrameSource, MissingColumnsError, conform, range_options, read_access_list,
                                        scan_distinct, scan_year)
 from tests.conftest import rows_of
 
@@ -52,6 +52,33 @@ def test_append_and_partition_replace(spark, scratch):
     assert got == [(1, "2022-01-01"), (9, "2022-01-02")]
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    write_replace(spark.range(3), scratch, "t")
+    with pytest.raises(Exception, match="made to fail"):
+        write_replace(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), scratch, "t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3
+    replaced = spark.read.parquet(f"{scratch}/t").selectExpr("id + 1 as id")  # made from the table itself
+    write_replace(replaced, scratch, "t")
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3]
+
+
+def test_replacing_a_partitioned_table_drops_other_partitions(spark, scratch):
+    days = spark.createDataFrame([(1, "a"), (2, "b")], "v long, day string")
+    write_replace_partitioned(days, scratch, "p", ["day"])
+    write_replace_partitioned(days.where("v = 2"), scratch, "p", ["day"])
+    assert [r.v for r in spark.read.parquet(f"{scratch}/p").collect()] == [2]
+
+
+def test_ranges_of_a_database_read(spark):
+    bounds = lambda low, high: spark.sql(f"SELECT {low} AS low, {high} AS high")
+    assert range_options(bounds("5", "104"), "id", 8) == {
+        "partitionColumn": "id", "lowerBound": "5", "upperBound": "104", "numPartitions": "8"}
+    assert range_options(bounds("5", "7"), "id", 8)["numPartitions"] == "3"
+    assert range_options(bounds("DATE'2022-01-01'", "DATE'2022-12-31'"), "day", 4) == {
+        "partitionColumn": "day", "lowerBound": "2022-01-01", "upperBound": "2022-12-31", "numPartitions": "4"}
+    assert range_options(bounds("5", "5"), "id", 8) == range_options(bounds("NULL", "NULL"), "id", 8) == {}
+
+
 def test_shuffle_partitions_follow_input_size(spark, data_root):
     from agriledger.session import size_shuffle_partitions
 
