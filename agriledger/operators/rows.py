@@ -61,21 +61,33 @@ def sample_rows(df: DataFrame, n: int = 1, seed: int = 0, by: str | None = None,
     Identical rows are counted first; the smallest of as many draws as there are copies are
     then drawn directly, so each copy has its own chance and a block of copies costs no
     more than one row. ``columns`` are returned (default: all); all columns tell rows apart.
+
+    Only digests and counts of rows are shuffled. The winners' rows are fetched afterwards,
+    by a second read of ``df`` that keeps nothing else.
     """
     from pyspark.sql import Window
 
     names = columns or df.columns
-    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).alias("__content")
-    groups = [content, *([F.col(by).alias("__by")] if by else [])]
-    rows = df.groupBy(*groups).agg(F.first(F.struct(*names)).alias("row"), F.count(F.lit(1)).alias("__copies"))
+    marked = df.select("*", row_digest(df).alias("__digest"))
+    groups = ["__digest", *([F.col(by).alias("__by")] if by else [])]
+    rows = (marked.groupBy(*groups).agg(F.count(F.lit(1)).alias("__copies"))
+            .withColumn("__content", F.xxhash64(F.lit(seed), "__digest")))
     # The k-th smallest of c uniform draws, by way of the gaps between them.
     draws = F.explode(F.sequence(F.lit(1), F.least(F.col("__copies"), F.lit(n)).cast("int"))).alias("__draw")
     uniform = lambda i: (F.pmod(F.xxhash64("__content", i), F.lit(1 << 53)) + 0.5) / float(1 << 53)
     drawn = F.aggregate(F.sequence(F.lit(1), F.col("__draw")), F.lit(0.0),
                         lambda total, i: total - F.log(uniform(i)) / (F.col("__copies") - i + 1))
-    window = Window.partitionBy("__by" if by else F.lit(0)).orderBy("__key", "__content", "__draw")
-    return (rows.select("*", draws).withColumn("__key", drawn).withColumn("__rank", F.row_number().over(window))
-            .where(F.col("__rank") <= n).select("row.*"))
+    rows = rows.select("*", draws).withColumn("__key", drawn)
+    order = ["__key", "__digest", "__draw"]
+    if by:
+        rank = F.row_number().over(Window.partitionBy("__by").orderBy(*order))
+        rows = rows.withColumn("__rank", rank).where(F.col("__rank") <= n)
+    else:
+        rows = rows.orderBy(*order).limit(n)
+    won = rows.groupBy("__digest").agg(F.count(F.lit(1)).alias("__times"))
+    # Without groups there are at most n winners.
+    found = marked.select("__digest", *names).join(won if by else F.broadcast(won), "__digest").dropDuplicates(["__digest"])
+    return found.select(*names, F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))).alias("__time")).select(*names)
 
 
 def row_digest(df: DataFrame) -> Column:

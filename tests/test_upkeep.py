@@ -51,6 +51,11 @@ def test_every_copy_has_its_own_chance(spark):
     assert audit.spot_check_sample(spark, sources(spark, sale_txn=[{**HUB, "transaction_id": 1}])).count() == 1
 
 
+def test_rows_with_nulls_in_other_places_are_different_rows(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
+    assert {tuple(r) for r in sample_rows(rows, 2, 1).collect()} == {("a", None), (None, "a")}
+
+
 def test_stray_dates_do_not_move_the_aging_date(spark):
     rows = [{**HUB, "transaction_id": i} for i in range(400)] + [{**HUB, "transaction_id": 999, "transaction_date": dt.datetime(2033, 1, 1)}]
     assert dues.latest_date(spark, sources(spark, sale_txn=rows)) == DAY.date()
