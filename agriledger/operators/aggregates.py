@@ -70,7 +70,8 @@ def module_counts(frames: dict[str, DataFrame], label: str = "module") -> DataFr
     return out
 
 
-def group_zscore(df: DataFrame, keys: Sequence[str], column: str, name: str = "z_score") -> DataFrame:
+def group_zscore(df: DataFrame, keys: Sequence[str], column: str, name: str = "z_score",
+                 measured: Column | None = None) -> DataFrame:
     """Sample z-score (n - 1) of ``column`` within each group of ``keys``.
 
     The mean and deviation are a grouped aggregate joined back on the keys,
@@ -78,9 +79,14 @@ def group_zscore(df: DataFrame, keys: Sequence[str], column: str, name: str = "z
     rows is still reduced partially in every input partition; the small side of
     the join is broadcast at run time only when its measured size is small.
     Groups of one row or of equal values give a null score.
+
+    ``df`` is needed twice, for the statistics and for the scores. If it is itself an
+    aggregate, Spark computes it once and reuses its shuffle, provided that both sides read
+    the same columns of it; ``measured``, an expression equal to ``column`` that mentions the
+    others, sees to that.
     """
     mean, dev = "__group_mean", "__group_stddev"
-    stats = df.groupBy(*keys).agg(F.avg(column).alias(mean), F.stddev_samp(column).alias(dev))
+    stats = df.groupBy(*keys).agg(*(f(column if measured is None else measured).alias(c) for f, c in ((F.avg, mean), (F.stddev_samp, dev))))
     joined = df.join(stats, on=list(keys), how="left")
     z: Column = F.when(F.col(dev) != 0, (F.col(column) - F.col(mean)) / F.col(dev))
     return joined.withColumn(name, z).drop(mean, dev)

@@ -68,17 +68,16 @@ def drop_oldest_version(df: DataFrame, key: str = "transaction_id",
     With ``keep="max"`` only the rows at each key's highest version are kept instead
     (idempotent, and a lone {2} stays).
     """
-    # Version bounds per key are a grouped aggregate (combined in every partition before the
-    # shuffle) joined back, not a window: a key holding a large share of the rows is then
-    # split across tasks by adaptive execution's skew-join handling instead of landing whole
-    # in one window task. Small bounds are broadcast at run time.
+    # The versions to remove are a grouped aggregate (combined in every partition before the
+    # shuffle) with a row per revised key only, so the side that rows are checked against grows
+    # with the revisions and not with the table. Adaptive execution broadcasts it while it is
+    # small and splits a key that holds a large share of the rows.
     lo, hi, k = "__min_version", "__max_version", "__bound_key"
     bounds = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(k))
               .agg(F.min(version).alias(lo), F.max(version).alias(hi)))
-    out = df.join(bounds, F.col(key) == F.col(k), "left")
-    unrevised = F.coalesce(F.col(hi) <= 1, F.lit(True))
-    kept = F.col(version) == F.col(hi) if keep == "max" else unrevised | (F.col(version) > F.col(lo))
-    return out.where(F.col(key).isNull() | F.col(version).isNull() | kept).drop(lo, hi, k)
+    if keep == "max":
+        return df.join(bounds.where(f"{lo} < {hi}"), (F.col(key) == F.col(k)) & (F.col(version) < F.col(hi)), "left_anti")
+    return df.join(bounds.where(f"{hi} > 1"), (F.col(key) == F.col(k)) & (F.col(version) == F.col(lo)), "left_anti")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -313,9 +313,11 @@ def daily_load(spark: SparkSession, source: TableSource | str, target: TableTarg
     if days == EVERY_DAY:
         write_replace_partitioned(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
         return
+    # Which days had rows is observed while they are written, so every source is read once.
+    written = Observation()
+    rows = rows.observe(written, *[F.count_if(F.col("load_day") == day).alias(day.isoformat()) for day in sorted(set(days))])
     write_partitions(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
-    loaded = {r[0] for r in rows.select("load_day").distinct().collect()}
-    for day in sorted(set(days) - loaded):
+    for day in sorted(day for day in set(days) if not written.get[day.isoformat()]):
         as_target(target).clear(spark, table, f"load_day={day.isoformat()}")
 
 

@@ -4,12 +4,10 @@ Each module reads one year of its source (a range filter Parquet pushes down),
 keeps the group keys and amounts with ids as text, removes identical rows,
 sums the amounts and averages the rate per (hub, counterparty, category, date,
 transaction, version) group, converts to USD and keeps the latest version's
-group per transaction. Each step reduces before it shuffles: the distinct and
-the group sums combine inside every input partition first (so a block of
-identical rows, however large, leaves each partition as one row), and the
-latest-version window keeps one group per transaction per partition before its
-shuffle. Repartitioning the raw rows by transaction id up front would save two
-exchanges but would send every copy of a hot row to a single task.
+group per transaction. The distinct combines inside every input partition first,
+so a block of identical rows, however large, leaves each partition as one row.
+What remains is shuffled once more, by transaction id, which serves both the
+sums and the latest version.
 
 Identical rows collapse before summing, so two lines with equal amounts in one
 transaction count once; this is what the yearly master has always reported.
@@ -110,7 +108,8 @@ def totals_from(df: DataFrame, module: TxnModule) -> DataFrame:
         *[f"{id_string_sql(source(k)) if k in TEXT_IDS else source(k)} AS {quoted(k)}" for k in keys],
         *[f"{quoted(src)} AS __sum_{out}" for out, src in module.sums],
         "currency_exchange_rate")
-    grouped = (projected.distinct().na.drop(subset=keys)
+    # Dealt by transaction, rows need no further shuffle for the sums and for the latest version.
+    grouped = (projected.distinct().na.drop(subset=keys).repartition("transaction_id")
                .groupBy(*keys).agg(
                    *[F.coalesce(F.sum(f"__sum_{out}"), F.lit(0.0)).alias(out) for out, _ in module.sums],
                    F.avg("currency_exchange_rate").alias("currency_exchange_rate")))

@@ -35,7 +35,8 @@ def transaction_totals(rows: DataFrame) -> DataFrame:
 
 def flag_outliers(totals: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
     """Totals whose sample z-score within their user exceeds ``limit`` in absolute value."""
-    scored = group_zscore(totals, ["user_name"], "sum", "z_score")
+    both = F.when(F.col("count") >= 0, F.col("sum"))  # always the sum; it lets the totals be computed once
+    scored = group_zscore(totals, ["user_name"], "sum", "z_score", both)
     return scored.where(exceeds("z_score", limit)).select(*TOTAL_KEYS, "count", "sum", "z_score")
 
 

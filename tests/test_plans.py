@@ -62,3 +62,24 @@ def test_no_python_in_the_hot_path(spark, tables, job):
 def test_spot_check_never_sorts_a_whole_table(spark, tables):
     plan = plan_of(audit.spot_check_sample(spark, tables))
     assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [zscore.zscore_anomalies, reports.ledger_zscore_outliers])
+def test_totals_are_computed_once_for_their_z_scores(spark, tables, job):
+    df = job(spark, tables)
+    df.collect()
+    final = plan_of(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("job", [txn.txn_sale, txn.txn_expense])
+def test_yearly_totals_shuffle_twice(spark, tables, job):
+    assert plan_of(job(spark, tables)).count("Exchange hashpartitioning") == 2
+
+
+def test_spot_check_shuffles_no_wide_rows_of_all_sources(spark, tables):
+    """What is shuffled before the draw is a digest and a count."""
+    plan = plan_of(audit.spot_check_sample(spark, tables))
+    lines = [line for line in plan.splitlines() if "partial_count" in line]
+    assert len(lines) >= 7 and not any("user_name" in line for line in lines)
+    assert "BroadcastHashJoin" in plan
