@@ -21,7 +21,13 @@ from agriledger.sources.workbooks import read_workbooks
 
 TOTAL_KEYS = ["user_name", "date_of_transaction", "transaction_id"]
 Z_LIMIT = 3.0
-WORKBOOK_FIELDS = ["user_name", "date_of_transaction", "transaction_id", "usd_net_amount"]
+#: What the exports call each column; files written from the stacked table have its own names.
+HEADINGS = {
+    "user_name": ["User", "user_name"],
+    "date_of_transaction": ["Date of Transaction", "date_of_transaction"],
+    "transaction_id": ["Transaction ID", "transaction_id"],
+    "usd_net_amount": ["USD Net Amount", "usd_net_amount"],
+}
 
 
 def transaction_totals(rows: DataFrame) -> DataFrame:
@@ -50,9 +56,10 @@ def workbook_rows(spark: SparkSession, source: TableSource | str) -> DataFrame:
     return scan_table(spark, source, "usd_workbook_rows")
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stack the first sheet of every workbook in a folder, aligned by header."""
-    return read_workbooks(spark, folder, struct_of("usd_workbook_rows", WORKBOOK_FIELDS), "workbook")
+def read_workbook_folder(spark: SparkSession, folder: str, summary: bool = False) -> DataFrame:
+    """Stack the first sheet of every workbook in a folder, aligned by heading (see
+    :func:`~agriledger.sources.workbooks.read_workbooks`)."""
+    return read_workbooks(spark, folder, struct_of("usd_workbook_rows", list(HEADINGS)), HEADINGS, summary)
 
 
 def zscore_transaction_totals(spark: SparkSession, source: TableSource | str) -> DataFrame:

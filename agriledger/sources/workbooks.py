@@ -1,4 +1,4 @@
-"""Reading a folder of spreadsheet workbooks (``.xlsx``) as one table.
+"""Reading a folder of spreadsheet workbooks (``.xlsx``, ``.xlsm``) as one table.
 
 The folder is listed by Spark as binary files, and each workbook is decoded by
 the task that holds it (``mapInPandas``), so many workbooks are read in
@@ -21,7 +21,8 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,6 +35,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _EPOCH = _dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+#: Rows that leave a task at once.
+BATCH_ROWS = 10_000
 
 
 def _column_index(ref: str) -> int:
@@ -62,38 +65,54 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_rows(content: bytes) -> list[list[object]]:
-    """Cell values of the first sheet, row by row (None for blank cells)."""
+def _elements(stream: IO[bytes], tag: str, within: str) -> Iterator[ElementTree.Element]:
+    """The ``tag`` elements directly in ``within``, one at a time; each is dropped after its turn."""
+    holder = None
+    for event, element in ElementTree.iterparse(stream, events=("start", "end")):
+        if event == "start" and element.tag == f"{_MAIN}{within}":
+            holder = element
+        elif event == "end" and element.tag == f"{_MAIN}{tag}":
+            yield element
+            holder.clear()
+
+
+def _value(cell: ElementTree.Element, shared: list[str]) -> object:
+    kind, raw = cell.get("t", "n"), cell.find(f"{_MAIN}v")
+    if kind == "inlineStr":
+        return _text_of(cell.find(f"{_MAIN}is"))
+    if raw is None or raw.text is None:
+        return None
+    if kind == "s":
+        return shared[int(raw.text)]
+    if kind in ("str", "e"):
+        return raw.text
+    return raw.text == "1" if kind == "b" else float(raw.text)
+
+
+def sheet_rows(content: bytes) -> Iterator[list[object]]:
+    """Cell values of the first sheet, row by row (None for blank cells).
+
+    The sheet is parsed as it is read, so memory holds one row and the workbook's distinct
+    texts. Rows that the sheet leaves out before its last one are blank rows.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in book.namelist():
-        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in root.iter(f"{_MAIN}si")]
-    sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    rows: list[list[object]] = []
-    for row in sheet.iter(f"{_MAIN}row"):
-        values: list[object] = []
-        for position, cell in enumerate(row.iter(f"{_MAIN}c")):
-            ref = cell.get("r")
-            index = _column_index(ref) if ref else position
-            kind = cell.get("t", "n")
-            raw = cell.find(f"{_MAIN}v")
-            if kind == "inlineStr":
-                value: object = _text_of(cell.find(f"{_MAIN}is"))
-            elif raw is None or raw.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(raw.text)]
-            elif kind in ("str", "e"):
-                value = raw.text
-            elif kind == "b":
-                value = raw.text == "1"
-            else:
-                value = float(raw.text)
-            values.extend([None] * (index + 1 - len(values)))
-            values[index] = value
-        rows.append(values)
-    return rows
+        with book.open("xl/sharedStrings.xml") as stream:
+            shared = [_text_of(text) for text in _elements(stream, "si", "sst")]
+    with book.open(_first_sheet_path(book)) as stream:
+        expected = 1
+        for row in _elements(stream, "row", "sheetData"):
+            number = int(row.get("r", expected))
+            for _ in range(expected, number):
+                yield []
+            expected = number + 1
+            values: list[object] = []
+            for cell in row.iter(f"{_MAIN}c"):
+                index = _column_index(cell.get("r")) if cell.get("r") else len(values)
+                values.extend([None] * (index + 1 - len(values)))
+                values[index] = _value(cell, shared)
+            yield values
 
 
 def _to_timestamp(value: object) -> _dt.datetime | None:
@@ -124,53 +143,69 @@ def _convert(value: object, kind: T.DataType) -> object:
     return value
 
 
-def decode_workbook(content: bytes, schema: T.StructType, header_names: dict[str, str]) -> list[dict]:
-    """Rows of the first sheet as dicts keyed by schema field, aligned by header text."""
-    rows = sheet_rows(content)
-    if not rows:
-        return []
-    header = [str(h).strip() if h is not None else None for h in rows[0]]
-    positions = {}
-    for field in schema.fields:
-        wanted = header_names.get(field.name, field.name)
-        if wanted in header:
-            positions[field.name] = header.index(wanted)
-    out = []
-    for row in rows[1:]:
-        if all(v is None for v in row):
-            continue
-        record = {}
-        for field in schema.fields:
-            pos = positions.get(field.name)
-            value = row[pos] if pos is not None and pos < len(row) else None
-            record[field.name] = _convert(value, field.dataType)
-        out.append(record)
-    return out
-
-
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
-                   file_column: str = "workbook", header_names: dict[str, str] | None = None) -> DataFrame:
-    """Stack the first sheet of every ``.xlsx`` file directly in ``folder``.
-
-    Output columns: ``file_column`` (the file name) followed by ``schema``'s fields,
-    matched to header cells by name (``header_names`` maps a field to another header
-    text). Blank cells are null. Subfolders and other files are ignored.
+class MissingHeadingError(ValueError):
+    """A workbook's first sheet lacks a heading that its rows are read by."""
+
+
+def find_headings(header: list[object], headings: Mapping[str, Sequence[str]]) -> tuple[dict[str, int], list[str]]:
+    """The place of each field's column, and the headings that are missing.
+
+    ``headings`` has the accepted headings of every field; a missing field is named by its first.
     """
-    header_names = header_names or {}
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "false").load(f"{folder.rstrip('/')}/*.xlsx"))
-    base = folder.rstrip("/")
-    files = files.where(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).endswith(base.split(":", 1)[-1]))
-    out_schema = T.StructType([T.StructField(file_column, T.StringType(), True), *schema.fields])
+    titles = [str(h).strip() if h is not None else None for h in header]
+    places = {field: titles.index(name) for field, names in headings.items() for name in reversed(names) if name in titles}
+    return places, [names[0] for field, names in headings.items() if field not in places]
+
+
+def _decoder(schema: T.StructType, headings: Mapping[str, Sequence[str]], summary: bool) -> Callable:
+    names = [f.name for f in schema.fields]
+
+    def frame(workbook: str, records: list[list[object]], missing: str | None = None, count: int | None = None) -> pd.DataFrame:
+        out = pd.DataFrame(records, columns=names, dtype=object)
+        out.insert(0, "workbook", workbook)
+        return out.assign(missing_heading=missing, sheet_rows=pd.array([count] * len(out), "Int64")) if summary else out
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path.rstrip("/").rsplit("/", 1)[-1]
-                records = decode_workbook(bytes(content), schema, header_names)
-                if records:
-                    frame = pd.DataFrame.from_records(records, columns=[f.name for f in schema.fields])
-                    frame.insert(0, file_column, name)
-                    yield frame
-
-    return files.select("path", "content").mapInPandas(decode, out_schema)
+        for path, content in ((p, c) for batch in batches for p, c in zip(batch["path"], batch["content"])):
+            name = path.rstrip("/").rsplit("/", 1)[-1]
+            rows = sheet_rows(bytes(content))
+            places, missing = find_headings(next(rows, []), headings)
+            if missing and not summary:
+                raise MissingHeadingError(f"{name} has no column {', '.join(missing)}")
+            records, count = [], 0
+            for row in rows:
+                count += 1
+                if missing:
+                    continue
+                records.append([_convert(row[places[f.name]] if places[f.name] < len(row) else None, f.dataType) for f in schema.fields])
+                if len(records) == BATCH_ROWS:
+                    yield frame(name, records)
+                    records = []
+            if records:
+                yield frame(name, records)
+            if summary:
+                yield frame(name, [[None] * len(names)], ", ".join(missing) or None, count)
+    return decode
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, headings: Mapping[str, Sequence[str]] | None = None,
+                   summary: bool = False) -> DataFrame:
+    """Stack the first sheet of every ``.xlsx`` and ``.xlsm`` file directly in ``folder``.
+
+    Returns ``workbook`` (the file name) and ``schema``'s fields. ``headings`` maps a field to the
+    headings that its column may have (default: the field's name); a workbook that lacks one
+    ends the read with a :class:`MissingHeadingError`. Blank cells are null, and blank rows
+    are rows. Subfolders and other files are ignored.
+
+    With ``summary``, workbooks that lack a heading are passed over instead, and every workbook
+    adds one row without values: ``missing_heading`` and ``sheet_rows``, its number of data rows.
+    """
+    base = folder.rstrip("/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xls[xm]")
+             .option("recursiveFileLookup", "false").load(f"{base}/*.xls[xm]"))
+    files = files.where(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).endswith(base.split(":", 1)[-1]))
+    wanted = {f.name: (headings or {}).get(f.name, [f.name]) for f in schema.fields}
+    columns = [T.StructField("workbook", T.StringType()), *schema.fields]
+    if summary:
+        columns += [T.StructField("missing_heading", T.StringType()), T.StructField("sheet_rows", T.LongType())]
+    return files.select("path", "content").mapInPandas(_decoder(schema, wanted, summary), T.StructType(columns))
