@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from agriledger.plans import ledger as L
 from agriledger.plans.reference_sql import reference_sql
 from agriledger.sources.tables import scan_table
 from agriledger.streaming.classified_append import read_appended, start_classified_append
-from agriledger.streaming.lines import LineStore, read_finance, start_latest_lines, update_finance
+from agriledger.streaming.lines import LineStore, merge_batches, read_finance, start_latest_lines, update_finance
 from agriledger.testing import duckdb_rows, mismatch
 from tests.conftest import rows_of
 
@@ -28,7 +29,7 @@ def test_late_revision_moves_a_sale_and_corrects_the_old_month(spark, scratch):
     published = f"{scratch}/published"
     months = []
     query = start_latest_lines(spark, {"Sale": f"{folder}/*"}, store, f"{scratch}/checkpoint", max_files=1,
-                               before_commit=lambda *change: months.append(update_finance(store, *change, published)))
+                               before_commit=lambda *change: (months.append(change[0]), update_finance(store, *change, published)))
     query.awaitTermination()
     assert months == [[dt.date(2022, 1, 1)], [dt.date(2022, 1, 1), dt.date(2022, 2, 1)]]
     rows = read_finance(spark, published).collect()
@@ -64,29 +65,47 @@ def held(store):
 def test_a_batch_rewrites_only_the_ranges_of_its_keys(spark, scratch):
     store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]}, width=10)
     store.merge(sale(spark, store, (1, 1, 10.0), (2, 1, 20.0), (15, 1, 5.0)))
-    before = store.state()
+    files = lambda: {f"{p.parent.parent.name}/{p.parent.name}": p.name for p in Path(scratch).glob("store/lines/*/*/*.parquet")}
+    before = files()
     # A revision, and a late row of an older version, which loses.
     for _ in range(2):  # delivered twice
         store.merge(sale(spark, store, (1, 2, 11.0), (2, 0, 99.0), (31, 1, 30.0)))
-    after = store.state()
+    after = files()
     assert held(store) == [("1", 2, 11.0), ("15", 1, 5.0), ("2", 1, 20.0), ("31", 1, 30.0)]
-    assert {key for key in after if after[key] != before.get(key)} == {("Sale", 0), ("Sale", 3)}
+    assert {key for key in after if after[key] != before.get(key)} == {"module=Sale/range=0", "module=Sale/range=3"}
 
 
 def test_a_batch_that_fails_before_its_commit_changes_nothing(spark, scratch):
     store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
     store.merge(sale(spark, store, (1, 1, 10.0)))
 
-    def fail(old, new):
+    def fail(months, lines):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        store.merge(sale(spark, store, (1, 2, 11.0)), fail)
+        store.merge(sale(spark, store, (1, 2, 11.0)), "second", fail)
     assert held(store) == [("1", 1, 10.0)]
-    store.merge(sale(spark, store, (1, 2, 11.0)))
+    assert store.merge(sale(spark, store, (1, 2, 11.0)), "second")
+    assert not store.merge(sale(spark, store, (1, 3, 12.0)), "second")  # finished
     assert held(LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})) == [("1", 2, 11.0)]
 
 
+def test_a_stopped_run_goes_on_with_its_batch(spark, scratch):
+    rows = lambda i: {"Sale": rows_of(spark, "sale_txn", [{**HUB, "transaction_id": i, "version": 1, "net_amount": 1.0 * i}])}
+    store = LineStore(spark, scratch, {"Sale": L.MODULES["Sale"]}, width=10)
+
+    def stopping():
+        yield "a", rows(1)
+        yield "b", rows(2)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        merge_batches(store, stopping())
+    again = LineStore(spark, scratch, {"Sale": L.MODULES["Sale"]}, width=10)
+    assert merge_batches(again, [("a", rows(1)), ("b", rows(2)), ("c", rows(3)), ("a", rows(1))]) == ["c"]
+    assert [i for i, _, _ in held(again)] == ["1", "2", "3"]
+
+
 def test_merged_batches_give_the_ledger_master(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     store = LineStore(spark, scratch, width=500)
