@@ -3,7 +3,9 @@ where ``source`` is a folder of Parquet tables or a :class:`~agriledger.sources.
 
 from __future__ import annotations
 
-from agriledger.plans import audit, cash, classified, customers, dues, ledger, machines, reports, txn, zscore
+from agriledger.plans import (
+    advice, audit, cash, classified, customers, dues, invoices, ledger, machines, rates, reports, stock, txn, zscore,
+)
 
 JOBS = {
     # ledger lines, routing and marts
@@ -87,6 +89,11 @@ JOBS = {
     "customer_season_retention": customers.customer_season_retention,
     "machine_rental_demand": machines.machine_rental_demand,
     "hub_monthly_margin": reports.hub_monthly_margin,
+    # goods, invoices, rates and advice
+    "fifo_cost_of_goods": stock.fifo_cost_of_goods,
+    "invoice_audit": invoices.invoice_audit,
+    "exchange_rate_recovery": rates.exchange_rate_recovery,
+    "advice_to_sales": advice.advice_to_sales,
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).

@@ -104,6 +104,12 @@ def row_digest(df: DataFrame) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every different row of ``df``: rows that differ elsewhere only stay apart.
+    Digests tell the rows apart, so no other column is shuffled."""
+    return df.select(*columns, row_digest(df).alias("__row")).distinct().drop("__row")
+
+
 def sort_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Ascending sort on several columns, nulls last (for exports; the jobs never need order)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
