@@ -4,7 +4,7 @@ where ``source`` is a folder of Parquet tables or a :class:`~agriledger.sources.
 from __future__ import annotations
 
 from agriledger.plans import (
-    advice, audit, cash, classified, customers, dues, invoices, ledger, machines, rates, reports, stock, txn, zscore,
+    advice, audit, cash, classified, customers, dues, invoices, ledger, machines, products, rates, reports, stock, txn, zscore,
 )
 
 JOBS = {
@@ -94,6 +94,9 @@ JOBS = {
     "invoice_audit": invoices.invoice_audit,
     "exchange_rate_recovery": rates.exchange_rate_recovery,
     "advice_to_sales": advice.advice_to_sales,
+    "products_bought_together": products.products_bought_together,
+    "purchase_price_benchmark": products.purchase_price_benchmark,
+    "demand_forecast": products.demand_forecast,
 }
 
 # Jobs that write tables as they run (the others only return a DataFrame).
