@@ -4,9 +4,9 @@ Groups of equal texts are indivisible. They are packed into bins of a fixed capa
 best-fit decreasing: the largest group first, each into the bin whose remaining room is the
 tightest that still holds it. Open bins stand in a balanced tree ordered by their room.
 
-A corpus has far more groups than one machine can sort. Groups smaller than a small share
-of the corpus are first poured together into a fixed number of lots by a hash of their text;
-lots and the few large groups are what is packed.
+A corpus has far more groups than one machine can sort, but few different sizes, once sizes
+are rounded to about three digits. What is packed is how many groups there are of each size;
+every group then finds its bin by its number among those of its size.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from agriledger.llm.components import stage
 from agriledger.llm.numbering import number_rows
 
 SHARDS = 8
-#: Lots that small groups are poured into; a larger group is packed by itself. Both are at
-#: most this many, whatever the corpus.
-LOTS = 4096
+#: Sizes between a power of two and the next that groups are told apart by.
+STEPS = 512
 
 
 class Rooms:
@@ -67,46 +66,66 @@ class Rooms:
         return found[1]
 
 
+def fill_bins(classes: list[tuple[int, int]], capacity: int) -> list[list[tuple[int, int]]]:
+    """Best-fit decreasing for many items of few sizes.
+
+    ``classes`` are pairs of a size and its number of items. Returns for each class the bins that
+    its items go to, with how many go there. Once an item is in the tightest bin, that bin is the
+    tightest for the next one of its size too, so it takes as many as it holds at once. An item
+    larger than ``capacity`` gets a bin of its own.
+    """
+    rooms, runs, used = Rooms(), [[] for _ in classes], 0
+    for i in sorted(range(len(classes)), key=lambda i: (-classes[i][0], i)):
+        size, left = classes[i]
+        while left:
+            room, number = rooms.take(size) or (max(capacity, size), used)
+            used += number == used
+            count = min(left, room // size)
+            runs[i].append((number, count))
+            left -= count
+            rooms.add(room - count * size, number)
+    return runs
+
+
 def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of every item; an item larger than ``capacity`` gets a bin of its own."""
-    rooms, bins, used = Rooms(), [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        room, number = rooms.take(sizes[i]) or (max(capacity, sizes[i]), used)
-        used += number == used
-        bins[i] = number
-        rooms.add(room - sizes[i], number)
-    return bins
+    """The bin of every single item."""
+    return [runs[0][0] for runs in fill_bins([(size, 1) for size in sizes], capacity)]
 
 
-def even_bins(sizes: list[int], count: int) -> list[int]:
+def even_bins(classes: list[tuple[int, int]], count: int) -> list[list[tuple[int, int]]]:
     """``count`` bins of near-equal size: the least capacity at which that many are enough.
 
     Items larger than an even share first take a bin each.
     """
-    order, bins, first = sorted(range(len(sizes)), key=lambda i: -sizes[i]), [0] * len(sizes), 0
-    rest = sum(sizes)
-    while first < count - 1 and first < len(order) and sizes[order[first]] * (count - first) > rest:
-        bins[order[first]] = first
-        rest -= sizes[order[first]]
-        first += 1
-    items = [sizes[i] for i in order[first:]]
-    if not items:
-        return bins
-    low, high = -(-rest // (count - first)) - 1, -(-rest // (count - first)) + max(items)
-    best = best_fit_decreasing(items, high)
+    left, own, first = [n for _, n in classes], [[] for _ in classes], 0
+    rest = sum(size * n for size, n in classes)
+    for i in sorted(range(len(classes)), key=lambda i: -classes[i][0]):
+        while left[i] and first < count - 1 and classes[i][0] * (count - first) > rest:
+            own[i].append((first, 1))
+            rest, left[i], first = rest - classes[i][0], left[i] - 1, first + 1
+    if not any(left):
+        return own
+    remaining = [(size, n) for (size, _), n in zip(classes, left)]
+    largest = max(size for size, n in remaining if n)
+    low, high = -(-rest // (count - first)) - 1, -(-rest // (count - first)) + largest
+    best = fill_bins(remaining, high)
     while high - low > max(1, rest >> 20):
         middle = (low + high) // 2
-        tried = best_fit_decreasing(items, middle)
-        if max(tried) < count - first:
+        tried = fill_bins(remaining, middle)
+        if max(number for runs in tried for number, _ in runs) < count - first:
             high, best = middle, tried
         else:
             low = middle
-    for i, number in zip(order[first:], best):
-        bins[i] = first + number
-    return bins
+    return [mine + [(first + number, n) for number, n in runs] for mine, runs in zip(own, best)]
+
+
+def size_class(size: F.Column, steps: int) -> F.Column:
+    """``size`` rounded up to one of ``steps`` values between a power of two and the next."""
+    width = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(size)) - F.lit(steps.bit_length() - 1), F.lit(0)))
+    return (F.ceil(size / width) * width).cast("long")
 
 
-def shard(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, lots: int = LOTS) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, steps: int = STEPS) -> DataFrame:
     """The shard of every document, equal texts together and sizes near equal.
 
     Returns ``doc_id``, ``size`` (bytes of the text in UTF-8, plus 1), ``text_crc32``,
@@ -119,17 +138,18 @@ def shard(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, lots: int
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
         F.xxhash64("text").alias("key")), "shards")
-    groups = sized.groupBy("key").agg(F.sum("size").alias("size"))
-    least = (sized.agg(F.sum("size")).first()[0] or 0) // lots + 1
-    large = F.col("size") >= least
-    items = (groups.groupBy(large.alias("large"), F.when(large, F.col("key")).otherwise(F.pmod("key", F.lit(lots))).alias("item"))
-             .agg(F.sum("size").alias("size")).orderBy("large", "item").collect())
-    bins = even_bins([r["size"] for r in items], shards)
-    placed = lambda kind: F.broadcast(spark.createDataFrame(
-        [(r["item"], b) for r, b in zip(items, bins) if r["large"] == kind], f"{'key' if kind else 'lot'} long, {'own' if kind else 'common'} int"))
-    dealt = (sized.withColumn("lot", F.pmod("key", F.lit(lots))).join(placed(True), "key", "left").join(placed(False), "lot", "left")
-             .select("doc_id", "size", "text_crc32", F.coalesce("own", "common").alias("shard")))
-    return number_rows(dealt, "shard", ["doc_id", "text_crc32", "size"], "slot")
+    groups = stage(spark, sized.groupBy("key").agg(size_class(F.sum("size"), steps).alias("class")), "shards")
+    classes = [(r["class"], r["count"]) for r in groups.groupBy("class").count().orderBy("class").collect()]
+    ranges = []
+    for (size, _), runs in zip(classes, even_bins(classes, shards)):
+        low = 0
+        for number, count in runs:
+            ranges.append((size, low, low + count, number))
+            low += count
+    places = F.broadcast(spark.createDataFrame(ranges, "of_class long, low long, high long, shard int"))
+    inside = (F.col("class") == F.col("of_class")) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high"))
+    placed = number_rows(groups, "class", ["key"], "number").join(places, inside).select("key", "shard")
+    return number_rows(sized.join(placed, "key").select("doc_id", "size", "text_crc32", "shard"), "shard", ["doc_id", "text_crc32", "size"], "slot")
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_best_fit_takes_the_tightest_bin():
 
 def test_shards_are_even_and_keep_copies_together(spark):
     docs = documents(spark, [prose(i % 150, 20 + i % 150) for i in range(400)])
-    rows = sharding.shard(spark, docs, 4, 64).collect()
+    rows = sharding.shard(spark, docs, 4).collect()
     sizes, slots, places = defaultdict(int), defaultdict(list), defaultdict(set)
     for r in rows:
         sizes[r["shard"]] += r["size"]
