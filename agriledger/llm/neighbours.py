@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from agriledger.session import work_dir
+
 NEAREST = 10
 #: Vectors of a tile, and bytes of query vectors that are sent to the tasks at once.
 TILE = 2048
@@ -106,8 +108,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    spark, schema = vectors.sparkSession, "query_id long, vec_id long, score double"
     vectors, queries = (t.select("vec_id", "embedding").where(usable) for t in (vectors, queries))
-    found = None
+    path = work_dir(spark, "neighbours", fresh=True)
+    spark.createDataFrame([], schema).write.parquet(path)
     for row in queries.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect():
         width, blocks = row["width"], row["count"] * row["width"] * 8 // BLOCK_BYTES + 1
         alike = F.size("embedding") == width
@@ -115,12 +119,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
             block = (queries.where(alike & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number))
                      .groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow().combine_chunks())
             if block.num_rows:
-                one = vectors.where(alike).mapInArrow(
+                # Written block by block, so that the driver never holds more than one.
+                vectors.where(alike).mapInArrow(
                     search(block["vec_id"].to_numpy(), matrix(block["embedding"].combine_chunks(), width), nearest),
-                    "query_id long, vec_id long, score double")
-                found = one if found is None else found.unionByName(one)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+                    schema).write.mode("append").parquet(path)
+    found = spark.read.schema(schema).parquet(path)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
