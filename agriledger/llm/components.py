@@ -12,7 +12,10 @@ def stage(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder in the cluster's shared folder and read them back.
 
     This cuts the lineage: work before it is not repeated, also after executors are lost.
+    Shuffle files of stages before stay on disk until the driver's JVM collects the plans that
+    they belong to. A driver with little to do may not collect for long, so it is asked to.
     """
+    spark.sparkContext._jvm.System.gc()
     path = work_dir(spark, name, fresh=True)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
