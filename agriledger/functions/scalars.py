@@ -55,12 +55,6 @@ def id_string(c: str) -> Column:
     return F.expr(id_string_sql(c))
 
 
-def to_amount(c: Column | str) -> Column:
-    """A money value as a double; NaN becomes null."""
-    d = _col(c).cast("double")
-    return F.when(~F.isnan(d), d)
-
-
 def to_int_sql(c: str, actual: T.DataType | None = None) -> str:
     """SQL text of :func:`to_int`."""
     if actual is not None and isinstance(actual, T.StringType):
@@ -94,22 +88,12 @@ def to_usd(amount: str, rate: str, digits: int | None = None) -> Column:
     return F.expr(to_usd_sql(amount, rate, digits))
 
 
-def profit(revenue: Column | str, cogs: Column | str | None = None) -> Column:
-    """Revenue less the cost of goods, or all of revenue where there is no cost."""
-    return _col(revenue) if cogs is None else _col(revenue) - _col(cogs)
-
-
 def floored(value: Column | str, revenue_usd: Column | str, profit_usd: Column | str) -> Column:
     """``value`` set to 0 where ``revenue_usd`` is 0 or ``profit_usd`` is negative; a null stays null."""
     zero = (_col(revenue_usd) == 0) | (_col(profit_usd) < 0)
     return F.when(F.coalesce(zero, F.lit(False)), F.lit(0.0)).otherwise(_col(value).cast("double"))
 
 
-def previous_day_text(as_of: Column | str) -> Column:
-    """The day before ``as_of`` as ``yyyy-MM-dd`` text."""
-    return F.date_format(F.date_sub(F.to_date(_col(as_of)), 1), "yyyy-MM-dd")
-
-
 def season(date: Column | str) -> Column:
     """Growing season of a date; null for a null date."""
     month = F.month(_col(date))
@@ -148,11 +132,6 @@ def transaction_type(category: str) -> Column:
     return F.expr(transaction_type_sql(category))
 
 
-def date_parts(date: Column | str) -> tuple[Column, Column]:
-    """Year and month of a date."""
-    return F.year(_col(date)), F.month(_col(date))
-
-
 def month_start(date: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(F.to_date(_col(date)), "month")

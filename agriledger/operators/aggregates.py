@@ -26,27 +26,6 @@ def group_sum(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return df.na.drop(subset=list(keys)).groupBy(*keys).agg(*measures)
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Unweighted mean of the non-null values per group; null-key rows dropped."""
-    return df.na.drop(subset=list(keys)).groupBy(*keys).agg(F.avg(column).alias(column))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], column: str, name: str = "count") -> DataFrame:
-    """Non-null values per group."""
-    return df.na.drop(subset=list(keys)).groupBy(*keys).agg(F.count(column).alias(name))
-
-
-def group_count_distinct(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Distinct non-null values of each column per group."""
-    return df.na.drop(subset=list(keys)).groupBy(*keys).agg(
-        *[F.count_distinct(c).alias(c) for c in columns])
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column, null included."""
-    return df.select(column).distinct()
-
-
 def total(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Grand total of a column as one row; 0 when all values are null."""
     return df.agg(F.coalesce(F.sum(column), F.lit(0.0)).alias(name or f"total_{column}"))

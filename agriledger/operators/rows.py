@@ -14,16 +14,6 @@ from agriledger.operators.latest import quoted
 CLEAN, ANOMALY, REJECTED = "clean", "anomaly", "rejected"
 
 
-def tag(df: DataFrame, **values: object) -> DataFrame:
-    """Add constant columns (plain values) or copies (Columns)."""
-    return df.withColumns({k: v if isinstance(v, Column) else F.lit(v) for k, v in values.items()})
-
-
-def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove rows with a null in any of ``columns``."""
-    return df.na.drop(how="any", subset=list(columns))
-
-
 def route(columns: Sequence[str], limit: float = USD_LIMIT) -> Column:
     """``clean`` when every value is <= limit, ``anomaly`` when every value is above it,
     ``rejected`` otherwise (a null value, or values on both sides)."""

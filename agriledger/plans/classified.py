@@ -3,9 +3,9 @@ versions, labelled with season, hub branch and franchisee access email.
 
 Module mappings keep every row as stored (no duplicate or version removal).
 The union is pruned by dropping the oldest version of each revised transaction
-(version bounds per ``transaction_id`` across all modules, aggregated and joined
-back), profit is floored, region rules applied, and two small lookups attached by
-broadcast joins whose size is checked first.
+(those versions, per ``transaction_id`` across all modules, are an aggregate that the
+rows are checked against), profit is floored, region rules applied, and two lookups of
+one row per key joined.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -317,7 +318,11 @@ def daily_load(spark: SparkSession, source: TableSource | str, target: TableTarg
     written = Observation()
     rows = rows.observe(written, *[F.count_if(F.col("load_day") == day).alias(day.isoformat()) for day in sorted(set(days))])
     write_partitions(rows.hint("rebalance", "load_day"), target, table, ["load_day"])
-    for day in sorted(day for day in set(days) if not written.get[day.isoformat()]):
+    try:
+        counts = written.get
+    except Py4JJavaError:  # the write succeeded, but Spark saw beforehand that no day has rows
+        counts = {}
+    for day in sorted(day for day in set(days) if not counts.get(day.isoformat())):
         as_target(target).clear(spark, table, f"load_day={day.isoformat()}")
 
 

@@ -177,12 +177,6 @@ def scan_table(spark: SparkSession, source: TableSource | str, table: str,
     return conform(as_source(source).load(spark, table), table, columns)
 
 
-def scan_columns(spark: SparkSession, source: TableSource | str, table: str,
-                 columns: list[str]) -> DataFrame:
-    """Read the named columns of a table."""
-    return scan_table(spark, source, table, columns)
-
-
 def scan_distinct(spark: SparkSession, source: TableSource | str, table: str,
                   distinct_on: list[str], columns: list[str]) -> DataFrame:
     """Distinct rows over ``distinct_on``, then narrowed to ``columns`` (duplicates may remain)."""
@@ -218,13 +212,6 @@ def previous_day(as_of: _dt.date | None = None) -> _dt.date:
     return (as_of or _dt.date.today()) - _dt.timedelta(days=1)
 
 
-def scan_day(spark: SparkSession, source: TableSource | str, table: str,
-             day: _dt.date | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Rows dated on one day, by default yesterday."""
-    return scan_table(spark, source, table, columns).where(
-        day_range("transaction_date", day or previous_day()))
-
-
 def scan_users(spark: SparkSession, source: TableSource | str,
                columns: list[str] | None = None) -> DataFrame:
     """The hub user dimension."""
