@@ -1,93 +1,129 @@
 """Training documents that hold test items of a benchmark, also edited ones.
 
-Every test item is cut into passages. Every run of three words in a passage is a seed. Where
-one occurs in a document, the words around it are aligned with the passage (Smith-Waterman),
-so copies with words changed, left out or put in still score high. Places that share too few
-words with the passage to reach the least score are ruled out before.
+Test items are cut into passages, and every run of three words in a passage is a seed. Seeds
+are counted in all documents. The rare ones join parts of documents with passages, and the
+words of both are aligned (Smith-Waterman), so that copies with words changed, left out or
+put in still score high. Common seeds serve only passages that have too few rare ones.
 
-The benchmark is the small side. It is handled in blocks of bounded size; each is sent to
-all tasks, and documents never move.
+Documents are read twice, however large the benchmark is: to count the seeds, and to fetch
+the parts in which a chosen one occurs. All else are joins that grow with these parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from agriledger.llm.components import small_batches
+from agriledger.llm.components import small_batches, stage
 from agriledger.llm.words import batches_of, hash_words, shingles
 
 #: Words of a seed.
 SEED_WORDS = 3
 #: Words of a passage at most; longer items are cut into several.
 PASSAGE = 200
+#: Words of a part of a document; every copy of up to half as many words is whole in one.
+PART = 600
+#: A seed that occurs in at most so many places of all documents is rare.
+RARE = 1000
+#: Share of a passage's seeds, the rarest first, that are used even if they are not rare.
+ALWAYS = 0.5
 #: Least alignment score as a share of the passage's words.
 LEAST = 0.4
-#: Bytes of benchmark text that one block holds on average.
-BLOCK_BYTES = 16 << 20
-TABLE_BITS = 22
-#: Bits of a word's hash by which a passage's words are recognised.
-MARK_BITS = 10
-#: Pairs of a place and a seed that are looked at together, about.
-PAIRS = 1 << 20
-
-
-@dataclass
-class Passages:
-    """A block of test items: their passages' words and the seeds that lead to them."""
-
-    items: np.ndarray
-    words: list[np.ndarray]
-    grams: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-
-    def __post_init__(self) -> None:
-        order = np.argsort(self.grams, kind="stable")
-        self.grams, self.owners, self.places = self.grams[order], self.owners[order], self.places[order]
-        self.lengths = np.array([len(w) for w in self.words], np.int64)
-
-    def seen(self) -> np.ndarray:
-        """A table that tells quickly which hashes cannot be seeds."""
-        table = np.zeros(1 << TABLE_BITS, bool)
-        table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
-        return table
-
-    def marks(self) -> np.ndarray:
-        """Per passage, which leading bits its words' hashes have."""
-        table = np.zeros((len(self.words), 1 << MARK_BITS), bool)
-        for line, words in zip(table, self.words):
-            line[words >> np.uint64(64 - MARK_BITS)] = True
-        return table
-
-    def hits(self, table: np.ndarray, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every pair of a place in ``grams`` and a seed with the same hash, some at a time."""
-        places = np.flatnonzero(table[grams >> np.uint64(64 - TABLE_BITS)])
-        first, last = (np.searchsorted(self.grams, grams[places], side) for side in ("left", "right"))
-        places, first, counts = (x[last > first] for x in (places, first, last - first))
-        parts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS)) + 1
-        for at, low, times in zip(*(np.split(x, parts) for x in (places, first, counts))):
-            seeds = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
-            yield np.repeat(at, times), seeds
-
-
-def passages_of(items: list[tuple[int, str]]) -> Passages:
-    """All seeds of the items' passages; neighbouring passages of one item overlap by half."""
-    words, offsets = hash_words([text for _, text in items])
-    ids, parts = [], []
-    for (item, _), a, b in zip(items, offsets[:-1], offsets[1:]):
-        for start in range(a, max(b - PASSAGE // 2, a + 1), PASSAGE // 2) if b > a else ():
-            ids.append(item)
-            parts.append(words[start:min(b, start + PASSAGE)])
-    ends = np.cumsum([0, *map(len, parts)])
-    grams, cuts = shingles(np.concatenate([np.empty(0, np.uint64), *parts]), ends, SEED_WORDS)
-    owners = np.repeat(np.arange(len(parts)), np.diff(cuts))
-    return Passages(np.array(ids, object), parts, grams, owners, np.arange(len(grams)) - cuts[owners])
+#: Bits of a seed by which documents are sifted, at most: a table of 16 MB.
+SIEVE_BITS = 27
+#: Bits that one row of the table holds while Spark makes it.
+ROW_BITS = 1 << 15
+
+
+def pieces(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into pieces of ``length`` words that overlap by half: text number, start and end."""
+    step, sizes = length // 2, np.diff(offsets)
+    counts = np.where(sizes > 0, np.maximum(-(-(sizes - step) // step), 1), 0)
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    start = offsets[owner] + step * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return owner, start, np.minimum(start + length, offsets[owner + 1])
+
+
+def lists(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.ListArray:
+    """One list per range of ``values``; ranges may overlap."""
+    ends = np.concatenate([[0], np.cumsum(end - start)])
+    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[at].view(np.int64)))
+
+
+def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of test items with their words and seeds."""
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        for part in batches_of(texts):
+            words, offsets = hash_words(texts[part])
+            grams, cuts = shingles(words, offsets, SEED_WORDS)
+            owner, start, end = pieces(offsets, PASSAGE)
+            first = cuts[owner] + start - offsets[owner]
+            yield pa.RecordBatch.from_arrays(
+                [batch["item_id"].take(pa.array(owner + part.start)), lists(words, start, end),
+                 lists(grams, first, first + np.maximum(end - start - SEED_WORDS + 1, 1))], ["item_id", "own", "seeds"])
+
+
+def sieve_of(seeds: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit per leading bits of a hash, set where ``gram`` has one such, and how many bits lead.
+
+    The more seeds, the larger the table, up to its bound; a fuller one only lets more through.
+    """
+    bits = min(SIEVE_BITS, max(15, (16 * seeds.count()).bit_length()))
+    lead = F.shiftrightunsigned("gram", 64 - bits)
+    rows = seeds.groupBy(F.floor(lead / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(lead % ROW_BITS).alias("bits"))
+    table = np.zeros(((1 << bits) // ROW_BITS, ROW_BITS // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        table[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel(), bits
+
+
+def sift(table: np.ndarray, bits: int, grams: np.ndarray) -> np.ndarray:
+    """Places of the hashes that may be seeds."""
+    lead = grams >> np.uint64(64 - bits)
+    return np.flatnonzero(table[lead >> np.uint64(3)] >> (lead & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def count_seeds(table: np.ndarray, bits: int) -> Callable:
+    """How often each hash that may be a seed occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in batches_of(texts):
+                grams, _ = shingles(*hash_words(texts[part]), SEED_WORDS)
+                found, times = np.unique(grams[sift(table, bits, grams)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["gram", "times"])
+    return run
+
+
+def fetch_parts(table: np.ndarray, bits: int) -> Callable:
+    """The parts of documents that may hold a seed: their words, the seeds and their places."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in batches_of(texts):
+                words, offsets = hash_words(texts[part])
+                grams, cuts = shingles(words, offsets, SEED_WORDS)
+                places = sift(table, bits, grams)
+                owner, start, end = pieces(offsets, PART)
+                first = cuts[owner] + start - offsets[owner]
+                low = np.searchsorted(places, first)
+                high = np.searchsorted(places, first + np.maximum(end - start - SEED_WORDS + 1, 1))
+                held = np.flatnonzero(high > low)
+                owner, start, end, first, low, high = (x[held] for x in (owner, start, end, first, low, high))
+                at = lists(places, low, high)
+                inside = at.values.to_numpy() - np.repeat(first, high - low)
+                rows = batch.select(["doc_id", "text_key"]).take(pa.array(owner + part.start))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, lists(words, start, end), lists(grams[places], low, high),
+                     pa.ListArray.from_arrays(at.offsets, pa.array(inside))], ["doc_id", "text_key", "words", "gram", "at"])
+    return run
 
 
 def align(passages: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
@@ -109,96 +145,69 @@ def align(passages: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def search(block: Passages, table: np.ndarray, marks: np.ndarray, texts: list[str | None], least: float) -> list[tuple[int, int, float]]:
-    """Triples (text number, passage number, score) with a score of at least ``least``."""
-    words, offsets = hash_words(texts)
-    grams, cuts = shingles(words, offsets, SEED_WORDS)
-    short, found = words >> np.uint64(64 - MARK_BITS), {}
-    for at, seeds in block.hits(table, grams):
-        text, owner = np.searchsorted(cuts, at, side="right") - 1, block.owners[seeds]
-        cell = (at - cuts[text] - block.places[seeds]) // (block.lengths[owner] // 4 + 4) + PASSAGE
-        cells = int(cell.max(initial=0)) + 1
-        pairs, cell = np.divmod(np.unique((text * len(block.words) + owner) * cells + cell), cells)
-        text, owner = np.divmod(pairs, len(block.words))
-        order = np.argsort(block.lengths[owner], kind="stable")
-        text, owner, cell = text[order], owner[order], cell[order] - PASSAGE
-        slack = block.lengths[owner] // 4 + 4
-        begin = np.maximum(offsets[text] + (cell - 1) * slack, offsets[text])
-        end = np.minimum(offsets[text] + (cell + 2) * slack + block.lengths[owner], offsets[text + 1])
-        shared = np.zeros(len(text), np.int64)
-        for low in range(0, len(text), 4096):
-            part = slice(low, low + 4096)
-            place = begin[part, None] + np.arange((end[part] - begin[part]).max())
-            known = marks[owner[part, None], short[np.minimum(place, len(words) - 1)]]
-            shared[part] = (known & (place < end[part, None])).sum(1)
-        likely = np.flatnonzero(shared >= least * block.lengths[owner])
-        for low in range(0, len(likely), 512):
-            part = likely[low:low + 512]
-            best = align([block.words[o] for o in owner[part]],
-                         [words[a:b] for a, b in zip(begin[part], end[part])]) / block.lengths[owner[part]]
-            for t, o, value in zip(text[part][best >= least], owner[part][best >= least], best[best >= least]):
-                found[t, o] = max(found.get((t, o), 0.0), value)
-    return [(int(t), int(o), float(value)) for (t, o), value in found.items()]
-
-
-def blocks_of(benchmark: DataFrame, size: int = BLOCK_BYTES) -> Iterator[Passages]:
-    """The benchmark's passages in blocks; items that are null or wordless have none."""
-    items = benchmark.where("text is not null").select("item_id", "text")
-    count = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size + 1
-    for number in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).distinct().collect()
-        block = passages_of(sorted(((r["item_id"], r["text"]) for r in rows), key=lambda r: (r[0] is None, r)))
-        if block.words:
-            yield block
+def score_pairs(least: float) -> Callable:
+    """Align each passage with the words around its seeds; keep scores of at least ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = []
+            for i, (low, high, own, words) in enumerate(zip(*(batch[c] for c in ("low", "high", "own", "words")))):
+                own, words = (x.values.to_numpy().view(np.uint64) for x in (own, words))
+                slack = len(own) // 4 + 4
+                window = words[max(low.as_py() - slack, 0):high.as_py() + len(own) + slack]
+                if np.isin(own, window).sum() >= least * len(own):  # else no alignment can reach the score
+                    likely.append((len(own), i, own, window))
+            likely.sort(key=lambda pair: pair[:2])
+            for start in range(0, len(likely), 512):
+                lengths, rows, owns, windows = zip(*likely[start:start + 512])
+                score = align(owns, windows) / np.array(lengths)
+                good = score >= least
+                found = batch.select(["doc_id", "text_key", "item_id"]).take(pa.array(np.array(rows)[good]))
+                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(score[good])], [*found.schema.names, "score"])
+    return run
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """``doc_id``, ``text_key`` (``xxhash64(text)``), ``item_id`` and ``score`` of every leak."""
+    spark = docs.sparkSession
+    small_batches(spark)
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    passages = stage(spark, items.mapInArrow(cut_items, "item_id long, own array<long>, seeds array<long>")
+                     .withColumn("passage", F.monotonically_increasing_id()), "benchmark-leaks")
+    seeds = passages.select("passage", F.posexplode("seeds").alias("place", "gram"))
+    docs = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    times = (docs.select("text").mapInArrow(count_seeds(*sieve_of(seeds.select("gram").distinct())), "gram long, times long")
+             .groupBy("gram").agg(F.sum("times").alias("times")))
+    rank = F.percent_rank().over(Window.partitionBy("passage").orderBy("times"))
+    chosen = stage(spark, seeds.join(times, "gram").withColumn("rank", rank)
+                   .where((F.col("times") <= RARE) | (F.col("rank") <= ALWAYS)).select("gram", "passage", "place"), "benchmark-leaks")
+    parts = stage(spark, docs.mapInArrow(
+        fetch_parts(*sieve_of(chosen.select("gram").distinct())),
+        "doc_id long, text_key long, words array<long>, gram array<long>, at array<long>")
+        .withColumn("part", F.monotonically_increasing_id()), "benchmark-leaks")
+    shift = F.col("at") - F.col("place")
+    pairs = (parts.select("part", F.inline(F.arrays_zip("gram", "at"))).join(chosen, "gram")
+             .groupBy("part", "passage").agg(F.min(shift).alias("low"), F.max(shift).alias("high")))
+    return (pairs.join(parts.drop("gram", "at"), "part").join(passages.drop("seeds"), "passage")
+            .select("doc_id", "text_key", "item_id", "low", "high", "own", "words")
+            .mapInArrow(score_pairs(least), "doc_id long, text_key long, item_id long, score double"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> DataFrame:
     """Pairs of documents and test items that they hold: ``doc_id``, ``item_id``, ``score``.
 
     ``score`` is the alignment score as a share of the item's words (of its best passage, if
-    it is long), from ``least`` to 1. A pair has one row, however often it occurs. Null and
-    empty texts match nothing; an empty benchmark gives an empty result.
+    it is long), from ``least`` to 1. A pair has one row, however often it occurs, also in
+    repeated rows. Null and wordless texts match nothing; an empty table on either side gives
+    an empty result. Other columns are ignored.
     """
-    small_batches(docs.sparkSession)
-    schema, found = "doc_id long, item_id long, score double", None
-
-    def matches(block: Passages) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, marks = block.seen(), block.marks()
-            for batch in batches:
-                texts = batch["text"].to_pylist()
-                for part in batches_of(texts):
-                    pairs = search(block, table, marks, texts[part], least)
-                    yield pa.RecordBatch.from_arrays([
-                        batch["doc_id"].take(pa.array([part.start + t for t, _, _ in pairs], pa.int64())),
-                        pa.array([block.items[o] for _, o, _ in pairs], pa.int64()),
-                        pa.array([s for _, _, s in pairs], pa.float64())], ["doc_id", "item_id", "score"])
-        return run
-
-    for block in blocks_of(benchmark):
-        one = docs.select("doc_id", "text").mapInArrow(matches(block), schema)
-        found = one if found is None else found.unionByName(one)
-    if found is None:
-        return docs.sparkSession.createDataFrame([], schema)
-    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    return leaks(docs, benchmark, least).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST) -> DataFrame:
-    """``docs`` without the documents that hold a test item; all columns are kept."""
-    def clean(block: Passages) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, marks = block.seen(), block.marks()
-            for batch in batches:
-                texts, keep = batch["text"].to_pylist(), np.ones(batch.num_rows, bool)
-                for part in batches_of(texts):
-                    keep[[part.start + t for t, _, _ in search(block, table, marks, texts[part], least)]] = False
-                yield batch.filter(pa.array(keep))
-        return run
-
-    small_batches(docs.sparkSession)
-    for block in blocks_of(benchmark):
-        docs = docs.mapInArrow(clean(block), docs.schema)
-    return docs
+    """``docs`` without the documents that hold a test item; all columns and other rows are kept."""
+    found = leaks(docs, benchmark, least).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
+    found = stage(docs.sparkSession, found, "benchmark-leaks")  # so that Spark knows its size and can spare the texts a shuffle
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_key"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

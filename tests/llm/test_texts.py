@@ -121,6 +121,19 @@ def test_leaks_are_found_with_every_few_words_changed(spark):
     assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.where("doc_id >= 0").collect()}
 
 
+def test_leaks_of_common_passages_and_clashing_names(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "RARE", 2)  # so that a passage in many texts has no rare seed
+    items = [(1, prose(1, 30)), (2, prose(2, 450)), (2, prose(2, 450)), (3, prose(1, 30)), (None, prose(3, 30)), (5, "two words")]
+    texts = [(i, f"{prose(100 + i, 40 * i)} {items[0][1]} {prose(200 + i)}") for i in range(30)] + [(50, items[1][1]), (51, "Two words!"), (51, "else")]
+    docs = documents(spark, texts).selectExpr("*", "1 as item_id", "2 as words", "3 as _doc", "4 as part")
+    benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "0 as doc_id", "0 as passage")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {**{(i, item): 1.0 for i in range(30) for item in (1, 3)}, (50, 2): 1.0, (51, 5): 1.0}
+    kept = decontamination.drop_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and [(r["doc_id"], r["text"]) for r in kept.collect()] == [(51, "else")]
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_counts_follow_edits(spark):
     path, rng = token_counts.tokenizer_path(token_counts.BYTE_BPE), random.Random(2)
