@@ -34,9 +34,11 @@ RARE = 1000
 ALWAYS = 0.5
 #: Least alignment score as a share of the passage's words.
 LEAST = 0.4
-#: Bits of a seed by which documents are sifted, at most: a table of 16 MB.
-SIEVE_BITS = 27
-#: Bits that one row of the table holds while Spark makes it.
+#: Documents are sifted with a Bloom filter of 2 ** SIEVE_BITS bits at most (32 MB).
+SIEVE_BITS = 28
+#: The filter's probes take the bits of a hash from these places on.
+PROBES = (0, 12, 24, 36)
+#: Bits that one row of the filter holds while Spark makes it.
 ROW_BITS = 1 << 15
 
 
@@ -71,13 +73,13 @@ def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sieve_of(seeds: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit per leading bits of a hash, set where ``gram`` has one such, and how many bits lead.
+    """A Bloom filter of the hashes in ``gram``, and how many bits of a hash a probe takes.
 
-    The more seeds, the larger the table, up to its bound; a fuller one only lets more through.
+    The more seeds, the larger the filter, up to its bound; a fuller one only lets more through.
     """
-    bits = min(SIEVE_BITS, max(15, (16 * seeds.count()).bit_length()))
-    lead = F.shiftrightunsigned("gram", 64 - bits)
-    rows = seeds.groupBy(F.floor(lead / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(lead % ROW_BITS).alias("bits"))
+    bits = min(SIEVE_BITS, max(15, (64 * seeds.count()).bit_length()))
+    probes = seeds.select(F.explode(F.array(*(F.shiftrightunsigned(F.shiftleft("gram", p), 64 - bits) for p in PROBES))).alias("bit"))
+    rows = probes.groupBy(F.floor(F.col("bit") / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(F.col("bit") % ROW_BITS).alias("bits"))
     table = np.zeros(((1 << bits) // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row in rows.toLocalIterator():
         table[row["row"]] = np.frombuffer(row["bits"], np.uint8)
@@ -86,8 +88,11 @@ def sieve_of(seeds: DataFrame) -> tuple[np.ndarray, int]:
 
 def sift(table: np.ndarray, bits: int, grams: np.ndarray) -> np.ndarray:
     """Places of the hashes that may be seeds."""
-    lead = grams >> np.uint64(64 - bits)
-    return np.flatnonzero(table[lead >> np.uint64(3)] >> (lead & np.uint64(7)).astype(np.uint8) & 1)
+    places = np.arange(len(grams))
+    for probe in PROBES:
+        bit = (grams[places] << np.uint64(probe)) >> np.uint64(64 - bits)
+        places = places[(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    return places
 
 
 def count_seeds(table: np.ndarray, bits: int) -> Callable:
