@@ -2,8 +2,9 @@
 
 Well-formed e-mail addresses, IP addresses, card and phone numbers are always found. Beside
 them, generous generators propose anything that looks like a number, an address in disguise
-or a key; spans may overlap. Boosted trees judge each proposal by its format and the words
-before it, and a threshold per kind, set on held-out examples, decides which ones count.
+or a key; spans may overlap. Boosted trees judge by a proposal's format and the words before
+it whether it is personal data of the proposed kind, so of several proposals for one span the
+right kind wins. A threshold per kind, set on held-out examples, decides which ones count.
 
 No corpus comes with labelled personal data. The trees learn from examples that are written
 from formats and typical contexts, of personal data as well as of harmless look-alikes such
@@ -44,7 +45,7 @@ GENERATORS = [
     ("phone", re.compile(r"(?<![\w.])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,5}(?![\w])")),
     ("card", re.compile(r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?![\w])")),
     ("id", re.compile(r"(?<![\w])(?:[A-Z]{1,2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{7,12})(?![\w])")),
-    ("secret", re.compile(r"(?<![\w+/=-])(?=[\w+/-]{0,128}[0-9])[\w+/-]{12,512}={0,2}(?![\w+/=-])")),
+    ("secret", re.compile(r"(?<![\w+/-])(?=[\w+/-]{0,128}[0-9])[\w+/-]{12,512}={0,2}(?![\w+/=-])")),
 ]
 #: Words that speak for a kind, or against all, when they stand shortly before a span.
 CONTEXTS = [
@@ -120,8 +121,8 @@ def describe(text: str, start: int, end: int, generator: int) -> list[float]:
     ]
 
 
-def examples(count: int, seed: int) -> Iterator[tuple[str, int, int, bool]]:
-    """Made-up sentences with one span each: text, start, end and whether it is personal data."""
+def examples(count: int, seed: int) -> Iterator[tuple[str, int, int, str | None]]:
+    """Made-up sentences with one span each: text, start, end and its kind if it is personal data."""
     rng = random.Random(seed)
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     word = lambda: "".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9)))
@@ -129,43 +130,43 @@ def examples(count: int, seed: int) -> Iterator[tuple[str, int, int, bool]]:
     base64 = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
     area = lambda: rng.choice(["{}-{}-{}", "({}) {}-{}", "{} {} {}", "{}.{}.{}"]).format(digits(3), digits(3), digits(4))
     personal = [
-        (["call me at ", "phone: ", "Tel. ", "mobile ", "fax ", ""], area),
-        (["phone ", "Tel: ", "call "], lambda: f"0{digits(2)} {digits(4)} {digits(4)}"),
-        (["write to ", "e-mail: ", "contact ", ""], lambda: f"{word()}{rng.choice([' at ', ' (at) ', '[at]'])}{word()}{rng.choice([' dot ', ' (dot) ', '[dot]'])}com"),
-        (["credit card ", "my visa ", "card no. "], lambda: " ".join(digits(4) for _ in range(4))),
-        (["SSN ", "social security ", "ssn: ", ""], lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"),
-        (["IBAN ", "account ", "iban: "], lambda: f"{rng.choice(['DE', 'FR', 'GB', 'ES'])}{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)}"),
-        (["passport ", "national id "], lambda: f"{rng.choice('ABCXK')}{digits(8)}"),
-        (["token = \"", "api_key: ", "secret=", "password: ", "auth token "], lambda: rng.choice([hexes, base64])(rng.choice([16, 20, 32, 40, 64]))),
+        ("phone", ["call me at ", "phone: ", "Tel. ", "mobile ", "fax ", ""], area),
+        ("phone", ["phone ", "Tel: ", "call "], lambda: f"0{digits(2)} {digits(4)} {digits(4)}"),
+        ("email", ["write to ", "e-mail: ", "contact ", ""], lambda: f"{word()}{rng.choice([' at ', ' (at) ', '[at]'])}{word()}{rng.choice([' dot ', ' (dot) ', '[dot]'])}com"),
+        ("card", ["credit card ", "my visa ", "card no. "], lambda: " ".join(digits(4) for _ in range(4))),
+        ("id", ["SSN ", "social security ", "ssn: ", ""], lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"),
+        ("id", ["IBAN ", "account ", "iban: "], lambda: f"{rng.choice(['DE', 'FR', 'GB', 'ES'])}{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)}"),
+        ("id", ["passport ", "national id "], lambda: f"{rng.choice('ABCXK')}{digits(8)}"),
+        ("secret", ["token = \"", "api_key: ", "secret=", "password: ", "auth token "], lambda: rng.choice([hexes, base64])(rng.choice([16, 20, 32, 40, 64]))),
     ]
     harmless = [
-        (["order ", "invoice no. ", "ticket ", "tracking ", "item ", ""], lambda: digits(rng.randint(6, 16))),
-        (["on the ", "since ", "date: ", "from ", ""], lambda: rng.choice(["{}.{}.20{}", "{}/{}/20{}", "{}-{}-20{}"]).format(digits(2), digits(2), digits(2))),
-        (["version ", "build ", "section "], lambda: f"{digits(2)}.{digits(2)}.{digits(3)}"),
-        (["ISBN ", "isbn: "], lambda: f"978-{digits(2)}-{digits(4)}-{digits(3)}-{digits(1)}"),
-        (["commit ", "sha ", "checksum ", ""], lambda: hexes(rng.choice([12, 32, 40, 64]))),
-        (["from ", "", "pages "], lambda: f"{digits(4)}-{digits(4)}"),
-        (["", "table ", "data "], lambda: " ".join(digits(rng.randint(2, 4)) for _ in range(rng.randint(3, 6)))),
-        (["look ", "we were ", ""], lambda: f"{word()} at {word()}.{word()}"),
-        (["", "see "], lambda: f"{word()}-{word()}-{digits(2)}-{word()}"),
-        (["", "of "], lambda: word() + word() + digits(rng.randint(1, 3)) + word()),
-        (["part no ", "sku ", ""], lambda: f"{rng.choice('ABC')}{digits(2)} {base64(4).upper()} {base64(4).upper()}"),
+        (None, ["order ", "invoice no. ", "ticket ", "tracking ", "item ", ""], lambda: digits(rng.randint(6, 16))),
+        (None, ["on the ", "since ", "date: ", "from ", ""], lambda: rng.choice(["{}.{}.20{}", "{}/{}/20{}", "{}-{}-20{}"]).format(digits(2), digits(2), digits(2))),
+        (None, ["version ", "build ", "section "], lambda: f"{digits(2)}.{digits(2)}.{digits(3)}"),
+        (None, ["ISBN ", "isbn: "], lambda: f"978-{digits(2)}-{digits(4)}-{digits(3)}-{digits(1)}"),
+        (None, ["commit ", "sha ", "checksum ", ""], lambda: hexes(rng.choice([12, 32, 40, 64]))),
+        (None, ["from ", "", "pages "], lambda: f"{digits(4)}-{digits(4)}"),
+        (None, ["", "table ", "data "], lambda: " ".join(digits(rng.randint(2, 4)) for _ in range(rng.randint(3, 6)))),
+        (None, ["look ", "we were ", ""], lambda: f"{word()} at {word()}.{word()}"),
+        (None, ["", "see "], lambda: f"{word()}-{word()}-{digits(2)}-{word()}"),
+        (None, ["", "of "], lambda: word() + word() + digits(rng.randint(1, 3)) + word()),
+        (None, ["part no ", "sku ", ""], lambda: f"{rng.choice('ABC')}{digits(2)} {base64(4).upper()} {base64(4).upper()}"),
     ]
     for i in range(count):
-        before, make = rng.choice(personal if i % 2 else harmless)
+        kind, before, make = rng.choice(personal if i % 2 else harmless)
         lead = " ".join(word() for _ in range(rng.randint(0, 6))) + " " + rng.choice(before)
         span = make()
-        yield f"{lead}{span}{rng.choice([' ', '. ', ', ', chr(34) + ' '])}{word()} {word()}", len(lead), len(lead) + len(span), bool(i % 2)
+        yield f"{lead}{span}{rng.choice([' ', '. ', ', ', chr(34) + ' '])}{word()} {word()}", len(lead), len(lead) + len(span), kind
 
 
 def labelled(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and truth of what generators propose in made-up sentences."""
+    """Features of what generators propose in made-up sentences, and whether the kind is right."""
     rows, truth = [], []
-    for text, start, end, personal in examples(count, seed):
+    for text, start, end, kind in examples(count, seed):
         for a, b, generator in proposals(text):
             if min(b, end) - max(a, start) > 0.6 * (max(b, end) - min(a, start)):
                 rows.append(describe(text, a, b, generator))
-                truth.append(float(personal))
+                truth.append(float(kind == GENERATORS[generator][0]))
     return np.array(rows), np.array(truth)
 
 

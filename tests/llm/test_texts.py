@@ -86,11 +86,31 @@ def test_disguised_addresses_are_proposed():
 def test_added_spans_on_held_out_examples():
     model, limits = personal_data.judge()
     hits = {True: [], False: []}
-    for text, start, end, personal in personal_data.examples(1500, 77):
-        hits[personal].append(any(a < end and b > start for a, b, *_ in personal_data.find(text, model, limits)))
+    for text, start, end, kind in personal_data.examples(1500, 77):
+        hits[kind is not None].append(any(a < end and b > start for a, b, *_ in personal_data.find(text, model, limits)))
     assert sum(hits[True]) > 0.9 * len(hits[True]) and sum(hits[False]) < 0.05 * len(hits[False])
 
 
+def test_kinds_in_sentences_written_by_hand():
+    """All persons, numbers and keys are made up."""
+    model, limits = personal_data.judge()
+    personal = [
+        ("Hi, my ssn is 123-45-6789, please update the file.", "123-45-6789", "id"),
+        ("Her social security number: 078-05-1121.", "078-05-1121", "id"),
+        ("Please transfer it to IBAN DE44 5001 0517 5407 3249 31 by Friday.", "DE44 5001 0517 5407 3249 31", "id"),
+        ("You can call Maria on (212) 555-0147 after six.", "(212) 555-0147", "phone"),
+        ("Mobile: 415-555-0199", "415-555-0199", "phone"),
+        ("Just write to jane.doe (at) example (dot) org if unsure", "jane.doe (at) example (dot) org", "email"),
+        ("export API_KEY=9f8a7b6c5d4e3f2a1b0c9d8e7f6a5b4c", "9f8a7b6c5d4e3f2a1b0c9d8e7f6a5b4c", "secret"),
+        ("She paid with her visa card 4000 1234 5678 9011 yesterday.", "4000 1234 5678 9011", "card"),
+    ]
+    for text, span, kind in personal:
+        assert [(text[a:b], k) for a, b, k, *_ in personal_data.find(text, model, limits)] == [(span, kind)], text
+    for text in ["The war lasted from 1914-1918 and changed Europe.", "Your order 4471120 has shipped.", "We met on 12.05.2021 in Lyon.",
+                 "See ISBN 978-03-1234-567-1 for details.", "Upgrade to version 10.15.700 first.", "We had lunch at noon."]:
+        assert personal_data.find(text, model, limits) == [], text
+
+
 def test_redaction_keeps_all_else(spark):
     docs = documents(spark, [*ODD, (20, "Mail a.b@c.org or +1 (555) 010-9999 now")]).selectExpr("*", "1 as new")
     found = personal_data.redact_personal_data(docs)
