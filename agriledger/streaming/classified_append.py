@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agriledger.plans.classified import MODULE_TABLES, UNION_COLUMNS, classify, union_modules
-from agriledger.streaming.lines import source_stream
+from agriledger.streaming.lines import files_of, source_stream
 
 WRITERS_A_DAY = 2
 
 
 def start_classified_append(spark: SparkSession, folders: Mapping[str, str], sink: str, checkpoint: str,
-                            max_files: int | None = None) -> StreamingQuery:
-    """Stream raw source files (module name -> folder) into the day-partitioned table at ``sink``."""
+                            max_files: int | Mapping[str, int] | None = None) -> StreamingQuery:
+    """Stream raw source files (module name -> folder) into the day-partitioned table at ``sink``.
+
+    A micro-batch takes up to ``max_files`` files of each source, or as many as it says for the module.
+    """
     streams = []
     for module, folder in folders.items():
-        streams.append(classify(source_stream(spark, folder, MODULE_TABLES[module], max_files), module))
+        streams.append(classify(source_stream(spark, folder, MODULE_TABLES[module], files_of(max_files, module)), module))
     # Each day goes to a few tasks, so that a batch writes few files a day.
     rows = (union_modules(streams).withColumn("load_day", F.to_date("date_of_transaction"))
             .repartition("load_day", F.pmod(F.xxhash64("transaction_id"), F.lit(WRITERS_A_DAY))))
