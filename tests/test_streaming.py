@@ -8,7 +8,9 @@ from agriledger.plans import ledger as L
 from agriledger.plans.reference_sql import reference_sql
 from agriledger.sources.tables import scan_table
 from agriledger.streaming.classified_append import read_appended, start_classified_append
-from agriledger.streaming.lines import LineStore, merge_batches, read_finance, start_latest_lines, update_finance
+from agriledger.streaming import lines as streaming_lines
+from agriledger.streaming.lines import (LineStore, MonthlyLineStore, merge_batches, read_finance, start_latest_lines,
+                                        update_finance)
 from agriledger.testing import duckdb_rows, mismatch
 from tests.conftest import rows_of
 
@@ -106,6 +108,43 @@ def test_a_stopped_run_goes_on_with_its_batch(spark, scratch):
     assert [i for i, _, _ in held(again)] == ["1", "2", "3"]
 
 
+def dated_sale(spark, *rows):
+    return {"Sale": rows_of(spark, "sale_txn", [
+        {**HUB, "transaction_id": i, "version": version, "transaction_date": day and dt.datetime(2022, *day), "net_amount": amount}
+        for i, version, day, amount in rows])}
+
+
+def test_a_monthly_batch_rewrites_only_months_of_its_transactions(spark, scratch):
+    store = MonthlyLineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
+    files = lambda: {p.parent.name: p.name for p in Path(scratch).glob("store/lines/*/*.parquet")}
+    first = [("1", dated_sale(spark, (1, 1, (1, 5), 10.0), (900, 1, (1, 6), 20.0))),
+             ("2", dated_sale(spark, (2, 1, (2, 5), 30.0))), ("3", dated_sale(spark, (3, 1, (3, 5), 40.0)))]
+    assert merge_batches(store, first) == ["1", "2", "3"]
+    before = files()
+    # A sale of February revised in April, a late older version of one of March, and one without a date.
+    last = [("4", dated_sale(spark, (2, 2, (4, 1), 31.0), (3, 0, (4, 2), 99.0), (5, 1, None, 50.0)))]
+    assert merge_batches(store, [*last, *first[:1], *last]) == ["4"]
+    after = files()
+    assert held(store) == [("1", 1, 10.0), ("2", 2, 31.0), ("3", 1, 40.0), ("5", 1, 50.0), ("900", 1, 20.0)]
+    assert after["month=2022-01"] == before["month=2022-01"]
+
+
+def test_a_monthly_batch_stopped_while_it_overwrites_is_taken_up_again(spark, scratch, monkeypatch):
+    store = MonthlyLineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
+    store.merge(store.batch_lines(dated_sale(spark, (1, 1, (1, 5), 10.0))), "1")
+    revised = lambda: store.batch_lines(dated_sale(spark, (1, 2, (2, 5), 11.0)))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(streaming_lines, "write_partitions", stop)
+        store.merge(revised(), "2")
+    assert held(store) == [("1", 1, 10.0)]
+    assert store.merge(revised(), "2") and not store.merge(revised(), "2")
+    assert held(store) == [("1", 2, 11.0)]
+
+
 def test_merged_batches_give_the_ledger_master(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     store = LineStore(spark, scratch, width=500)
