@@ -77,6 +77,24 @@ def test_a_batch_rewrites_only_the_ranges_of_its_keys(spark, scratch):
     assert {key for key in after if after[key] != before.get(key)} == {"module=Sale/range=0", "module=Sale/range=3"}
 
 
+def test_a_larger_batch_is_merged_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_lines, "TASK_LINES", 10)
+    setting = lambda: int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
+    usual, seen = setting(), []
+
+    def look(months, lines):
+        beside = list(Path(scratch).glob("store/batches/*/lines/module=Sale/range=0/*.parquet"))
+        seen.append((setting(), len(beside), lines.count()))
+
+    for first in (0, 200):
+        store.merge(sale(spark, store, *[(i, 1, 1.0) for i in range(first, first + 200)]), before_commit=look)
+    # A range is written as one file while it is small, however many tasks there are.
+    assert seen == [(20, 1, 200), (40, 1, 400)]
+    assert setting() == usual < 20
+    assert len(held(store)) == 400
+
+
 def test_a_batch_that_fails_before_its_commit_changes_nothing(spark, scratch):
     store = LineStore(spark, f"{scratch}/store", {"Sale": L.MODULES["Sale"]})
     store.merge(sale(spark, store, (1, 1, 10.0)))
